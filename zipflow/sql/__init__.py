@@ -12,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-FRAGMENTS = ("valid_events", "market_cells")
+FRAGMENTS = ("valid_events", "topic_events", "sales_cells", "price_cells")
 
 
 def _fragment(name: str) -> str:

@@ -35,8 +35,11 @@ ZIP_LIVE = T.StructType([
 
 PAIR_LIVE = T.StructType([T.StructField("user_zipcode", T.StringType())] + ZIP_LIVE.fields)
 
-# Live history is stored one folder per hour of event time.
-BY_HOUR = ("hour", F.date_format("bucket_ts", "yyyyMMddHH"))
+
+
+def _by_hour() -> tuple[str, F.Column]:
+    """Live history is stored one folder per hour of event time."""
+    return ("hour", F.date_format("bucket_ts", "yyyyMMddHH"))
 
 
 def topic_events(records: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def live_counts(events: DataFrame, pair: bool = False, lateness_seconds: int | N
 def live_view(spark: SparkSession, path: str, pair: bool = False) -> KeyedView:
     """Keyed store of live counts, partitioned by hour so upserts touch recent files only."""
     keys = (["user_zipcode"] if pair else []) + ["house_zipcode", "bucket_ts"]
-    return KeyedView(spark, path, PAIR_LIVE if pair else ZIP_LIVE, keys, BY_HOUR)
+    return KeyedView(spark, path, PAIR_LIVE if pair else ZIP_LIVE, keys, _by_hour())
 
 
 def read_live_view(view: KeyedView) -> DataFrame:
