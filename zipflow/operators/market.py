@@ -147,22 +147,19 @@ def weighted_sample(dist: DataFrame, period: int, n: int, seed: int) -> DataFram
     spread a heavy ZIP's draws over many join keys.
     """
     spark = dist.sparkSession
-    ranges = dist.where(F.col("period") == F.lit(period)).select("period", "zipcode", "lo", "hi")
-    sizes = (ranges.groupBy("period")
-             .agg(F.max("hi").alias("total"), F.count(F.lit(1)).alias("n_ranges"))
-             .withColumn("width", F.greatest(F.lit(1).cast("bigint"),
-                                             F.ceil(F.col("total") / F.col("n_ranges")).cast("bigint"))))
-    binned = (ranges.join(sizes, "period")
-              .select("period", "zipcode", "lo", "hi",
-                      F.explode(F.sequence(F.floor(F.col("lo") / F.col("width")).cast("bigint"),
-                                           F.floor((F.col("hi") - 1) / F.col("width")).cast("bigint")))
-                      .alias("bin")))
+    ranges = dist.where(F.col("period") == F.lit(period)).select("zipcode", "lo", "hi")
+    # Period total and bin width are scalar subqueries: computed once, no join.
+    total = ranges.select(F.max("hi")).scalar()
+    n_ranges = ranges.select(F.count(F.lit(1))).scalar()
+    width = F.greatest(F.lit(1).cast("bigint"), F.ceil(total / n_ranges).cast("bigint"))
+    first_bin = F.floor(F.col("lo") / width).cast("bigint")
+    last_bin = F.floor((F.col("hi") - 1) / width).cast("bigint")
+    binned = ranges.select("zipcode", "lo", "hi",
+                           F.explode(F.sequence(first_bin, last_bin)).alias("bin"))
     draws = (spark.range(n).withColumnRenamed("id", "draw_id")
-             .withColumn("period", F.lit(period))
-             .join(sizes, "period")
-             .withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), F.col("draw_id")), F.col("total")))
-             .withColumn("bin", F.floor(F.col("ticket") / F.col("width")).cast("bigint")))
-    return (draws.join(binned, ["period", "bin"])
+             .withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), F.col("draw_id")), total))
+             .withColumn("bin", F.floor(F.col("ticket") / width).cast("bigint")))
+    return (draws.join(binned, "bin")
             .where((F.col("ticket") >= F.col("lo")) & (F.col("ticket") < F.col("hi")))
             .select("draw_id", "zipcode"))
 
