@@ -24,10 +24,20 @@ REASONS = ("bad_json", "bad_time", "no_house_zip")
 _J = "_event"
 
 
-def decode(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add the decoded event struct ``_event`` (one JSON parse per line)."""
+def decode(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``value``, the columns in ``keep`` and the decoded event struct ``_event``.
+
+    Each line is parsed exactly once, and only the named columns are read.
+
+    The struct is produced by a one-element ``inline``.  Catalyst cannot push
+    a filter on the decoded fields below that generator; with a plain
+    projection it would substitute ``from_json`` into the filter and parse
+    every line several times (measured about 30 % slower).
+    """
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    return lines.withColumn(_J, F.from_json(F.col(value), WIRE_EVENT_WITH_CORRUPT, opts))
+    decoded = F.from_json(F.col(value), WIRE_EVENT_WITH_CORRUPT, opts)
+    cols = [F.col(c) for c in dict.fromkeys((*keep, value))]
+    return lines.select(F.inline(F.array(F.struct(*cols, decoded.alias(_J)))))
 
 
 def reject_reason() -> Column:
@@ -55,7 +65,7 @@ def event_columns() -> list[Column]:
 
 def classify(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line with its activity columns and ``reason`` (null when valid)."""
-    d = decode(lines, value)
+    d = decode(lines, value, keep)
     return d.select(*[F.col(k) for k in keep], F.col(value), *event_columns(),
                     reject_reason().alias("reason"))
 
@@ -66,7 +76,7 @@ def parse_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] =
     Columns named in ``keep`` (for example ``archive_hour``) ride along.
     Repeated lines all stay: a view counted twice was delivered twice.
     """
-    d = decode(lines, value).where(reject_reason().isNull())
+    d = decode(lines, value, keep).where(reject_reason().isNull())
     return d.select(*[F.col(k) for k in keep], *event_columns())
 
 
@@ -78,7 +88,7 @@ def quarantine_events(lines: DataFrame, value: str = "value",
     With ``strict=True`` the returned plan fails at run time on the first
     rejected line, as a job that must not skip input would.
     """
-    d = decode(lines, value)
+    d = decode(lines, value, keep)
     out = d.where(reject_reason().isNotNull()).select(
         *[F.col(k) for k in keep], F.col(value), reject_reason().alias("reason"))
     if strict:

@@ -23,7 +23,7 @@ def archive_folders(records: DataFrame) -> DataFrame:
     """value (text) with dt and hr of its event hour, or of its receive hour."""
     lines = records.select(F.col("value").cast("string").alias("value"),
                            F.col("timestamp").alias("received"))
-    d = decode(lines)
+    d = decode(lines, keep=("received",))
     when = F.coalesce(parse_event_time(F.col(_J)["timestamp"]), F.col("received"))
     return d.select("value", F.date_format(when, "yyyy-MM-dd").alias("dt"),
                     F.date_format(when, "HH").alias("hr"))
