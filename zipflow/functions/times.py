@@ -126,3 +126,8 @@ def ts_lit(value: str | dt.datetime | dt.date) -> Column:
     time zone never shifts it.
     """
     return F.lit(as_datetime(value).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+
+
+def period_start(c: Column | str, grain: str) -> Column:
+    """An ISO date or date-time column reduced to the start of its hour or day."""
+    return F.date_trunc(grain, F.to_timestamp(_col(c)))

@@ -32,6 +32,7 @@ from zipflow.plans.maintenance import (ViewSet, backfill_hourly, rebuild, refres
 from zipflow.sinks.period_files import read_period_files as _read_period_files
 from zipflow.sinks.period_files import write_period_files as _write_period_files
 from zipflow.sinks.store import new_work_dir
+from zipflow.sources.archive import read_archive_table
 from zipflow.sources.archive import scan_previous_day as _scan_previous_day
 from zipflow.sources.archive import scan_previous_hour as _scan_previous_hour
 from zipflow.sources.files import read_table
@@ -53,7 +54,7 @@ def _utc(spark: SparkSession) -> SparkSession:
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(_utc(spark), data_dir, "view_archive")
+    return read_archive_table(_utc(spark), f"{data_dir.rstrip('/')}/view_archive.parquet")
 
 
 def _events(spark: SparkSession, data_dir: str, prefix: str | None = None,
@@ -518,8 +519,18 @@ def backfill_hourly_range(spark: SparkSession, data_dir: str, first: str = "2025
 
 # ---------------------------------------------------------------- streaming
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic copy in ``data_dir`` read as a stream of records."""
+    """The topic copy in ``data_dir`` read as a stream of records.
+
+    Streaming state (keys x seconds) is kept in RocksDB unless the session
+    names another store: it spills to local disk instead of executor memory
+    and checkpoints incrementally.
+    """
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     return topic_stream(_utc(spark), data_dir, "parquet", {"pathGlobFilter": "view_topic.parquet"})
 
 

@@ -19,11 +19,12 @@ def distinct_viewers(events: DataFrame, grain: str = "day") -> DataFrame:
                  F.count(F.lit(1)).alias("events")))
 
 
-def approx_distinct_viewers(events: DataFrame, grain: str = "day", rsd: float = 0.01) -> DataFrame:
+def approx_distinct_viewers(events: DataFrame, grain: str = "day", rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct user ids per house ZIP and bucket.
 
     Fixed-size sketches merge map-side, so the cost per group does not grow
-    with its viewers.  ``rsd`` 0.01 keeps the error well inside 10 %.
+    with its viewers.  ``rsd`` 0.02 (4096 registers, 1.6 % standard error)
+    keeps the 10 % error bound about six standard errors away.
     """
     return (events.groupBy("house_zipcode", truncate("event_ts", grain).alias("bucket_ts"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("viewers_est")))

@@ -29,9 +29,6 @@ from zipflow.schemas import PAIR_EXPORT, QUARANTINE, ZIP_EXPORT
 from zipflow.sinks.store import KeyedView, path_exists
 from zipflow.sources.archive import day_hours, scan_hours
 
-QUARANTINE_STORE = QUARANTINE.add("archive_folder", "string")
-
-
 class ViewSet:
     """The four keyed views and the quarantine under one root folder."""
 
@@ -46,25 +43,24 @@ class ViewSet:
         self.zip_daily = KeyedView(spark, f"{self.root}/zip_daily", ZIP_EXPORT, zk, by_day)
         self.pair_hourly = KeyedView(spark, f"{self.root}/pair_hourly", PAIR_EXPORT, pk, by_day_of_hour)
         self.pair_daily = KeyedView(spark, f"{self.root}/pair_daily", PAIR_EXPORT, pk, by_day)
-        self.quarantine_path = f"{self.root}/quarantine"
+        by_archive_day = ("day", F.regexp_replace(F.substring("archive_hour", 1, 10), "/", ""))
+        self.quarantine = KeyedView(spark, f"{self.root}/quarantine", QUARANTINE, ["archive_hour"],
+                                    by_archive_day)
 
     def view(self, name: str) -> KeyedView:
         return {"zip_hour": self.zip_hourly, "zip_day": self.zip_daily,
                 "pair_hour": self.pair_hourly, "pair_day": self.pair_daily}[name]
 
     def write_quarantine(self, rejects: DataFrame) -> None:
-        """Replace the quarantined lines of the archive folders just read (idempotent)."""
-        (rejects.withColumn("archive_folder", F.regexp_replace("archive_hour", "/", ""))
-         .select(*QUARANTINE_STORE.fieldNames())
-         .repartition("archive_folder")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("archive_folder").parquet(self.quarantine_path))
+        """Replace the quarantined lines of every archive hour present in ``rejects``.
+
+        Keyed by archive hour and stored one folder per archive day, so a rerun
+        over the same folders gives the same quarantine.
+        """
+        self.quarantine.upsert(rejects.select(*QUARANTINE.fieldNames()))
 
     def read_quarantine(self) -> DataFrame:
-        if not path_exists(self.spark, self.quarantine_path):
-            return self.spark.createDataFrame([], QUARANTINE)
-        return (self.spark.read.schema(QUARANTINE_STORE).parquet(self.quarantine_path)
-                .select(*QUARANTINE.fieldNames()))
+        return self.quarantine.read()
 
 
 @dataclass

@@ -4,8 +4,8 @@ A view is a Parquet directory partitioned by one column (the hour or day
 key).  :meth:`KeyedView.upsert` gives a row-level "replace by key" on plain
 Parquet:
 
-1. the partitions touched by the new rows are found by a semi join, so only
-   those partitions of the old view are read (dynamic partition pruning);
+1. the partitions touched by the new rows are listed, and only those
+   partitions of the old view are read (a partition filter);
 2. old rows whose key reappears are dropped with a null-safe anti join
    (a null viewer ZIP is a key value like any other);
 3. the merge is checkpointed into ``spark.checkpoint.dir``, which cuts the
@@ -103,16 +103,25 @@ class KeyedView:
         self._write(self._conform(rows).checkpoint(eager=True))
 
     def upsert(self, new_rows: DataFrame) -> None:
-        """Replace rows with the same key, add new keys, keep everything else."""
+        """Replace rows with the same key, add new keys, keep everything else.
+
+        Only the partitions the new rows fall in are read (a partition filter
+        on the stored partition column, so the scan lists no other folder) and
+        rewritten.  The list of touched partitions is the only thing brought to
+        the driver; it is bounded by the number of days the rows cover.
+        """
         new = self._conform(new_rows)
         if not self.exists():
             self._write(new)
             return
         scratch_root(self.spark)
-        part = self.partition_expr.cast("bigint")
-        old = self.read().withColumn("_part", part)
-        touched = new.select(part.alias("_part")).distinct()
-        old = old.join(touched, "_part", "left_semi").drop("_part")
+        pc = self.partition_col
+        touched = [r[0] for r in new.select(self.partition_expr.cast("bigint").alias(pc))
+                   .distinct().collect()]
+        if not touched:
+            return
+        old = (self.spark.read.schema(self._stored_schema()).parquet(self.path)
+               .where(F.col(pc).isin(touched)).select(*self.schema.fieldNames()))
         same_key = [old[k].eqNullSafe(new[k]) for k in self.keys]
         kept = old.join(new, same_key, "left_anti")
         self._write(kept.unionByName(new).checkpoint(eager=True))

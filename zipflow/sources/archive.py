@@ -33,7 +33,27 @@ TEXT_LAYOUT = T.StructType([
 
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     """Archive lines stored as a table (Parquet) with an ``archive_hour`` column."""
-    return spark.read.parquet(path)
+    return spread_splits(spark.read.parquet(path))
+
+
+def spread_splits(lines: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Spread lines over the cluster when the input arrives in too few splits.
+
+    Parsing JSON is the CPU-heavy step.  An input in fewer splits than the
+    cluster has cores (one large single-row-group Parquet file, a folder of a
+    few big gzip files, which cannot be split) would parse on a handful of
+    cores; a repartition by a hash of the line spreads it.  A large input already has
+    at least that many splits and is left alone, so no big shuffle is added.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    target = min_splits or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    if "value" in lines.columns:
+        # Hash partitioning is deterministic, so a retried task rebuilds the
+        # same partition without the sort a round-robin split needs for that.
+        return lines.repartition(target, F.xxhash64("value"))
+    return lines.repartition(target)
 
 
 def read_archive_text(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +62,7 @@ def read_archive_text(spark: SparkSession, root: str) -> DataFrame:
     ``msg_offset`` and ``topic_partition`` are not kept in text files and are null.
     """
     df = spark.read.schema(TEXT_LAYOUT).text(root)
-    return df.select(
+    return spread_splits(df).select(
         F.lit(None).cast("bigint").alias("msg_offset"),
         F.lit(None).cast("int").alias("topic_partition"),
         F.concat_ws("/", F.regexp_replace("dt", "-", "/"), F.col("hr")).alias("archive_hour"),
