@@ -90,7 +90,10 @@ def count_and_quarantine(lines: DataFrame, grain: str, same_folder: bool) -> Pas
         F.when(bad, F.col("msg_offset")).alias("msg_offset"),
         F.when(bad, F.col("topic_partition")).alias("topic_partition"),
         F.when(bad, F.col("archive_hour")).alias("archive_hour"),
-        F.when(bad, F.col("value")).alias("value"))
+        F.when(bad, F.col("value")).alias("value"),
+        # Copies of one rejected line are grouped per input split, so the
+        # re-expansion below never lists more rows than one split held.
+        F.when(bad, F.spark_partition_id()).alias("_split"))
     agg = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     pairs = agg.where(F.col("reason").isNull()).select(
         "user_zipcode", "house_zipcode", "bucket_ts", F.col("n").alias("views"))

@@ -83,8 +83,10 @@ class KeyedView:
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
 
     def _write(self, df: DataFrame) -> None:
+        # Range partitioning on (partition, key): a day's rows are spread over
+        # as many tasks as its size needs, each writing few files, sorted by key.
         (df.withColumn(self.partition_col, self.partition_expr.cast("bigint"))
-         .repartition(self.partition_col)
+         .repartitionByRange(self.partition_col, *self.keys)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", self.max_records_per_file)
