@@ -284,6 +284,14 @@ def state_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("state", F.to_date("bucket_ts").alias("day"), "views")
 
 
+def state_flows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per day from viewer state to listing state (null: ZIP not in the dimension)."""
+    states = read_table(spark, data_dir, "zip_states")
+    pairs = views.count_pair_views(_events(spark, data_dir), "day")
+    return geo.state_flows(pairs, states).select(
+        "user_state", "house_state", F.to_date("bucket_ts").alias("day"), "views")
+
+
 def top_origin_per_zip_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing ZIP and day, the viewer ZIP with the most views (ties: smallest)."""
     pairs = views.count_pair_views(_events(spark, data_dir), "day")
@@ -523,14 +531,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic copy in ``data_dir`` read as a stream of records.
-
-    Streaming state (keys x seconds) is kept in RocksDB unless the session
-    names another store: it spills to local disk instead of executor memory
-    and checkpoints incrementally.
-    """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    """The topic copy in ``data_dir`` read as a stream of records."""
     return topic_stream(_utc(spark), data_dir, "parquet", {"pathGlobFilter": "view_topic.parquet"})
 
 
@@ -573,7 +574,19 @@ def _live_history(spark, data_dir, pair=False, lateness=None) -> DataFrame:
     work = new_work_dir(spark, "live")
     sink = live.live_view(spark, f"{work}/view", pair=pair)
     counts = live.live_counts(live.topic_events(_topic(spark, data_dir)), pair, lateness)
-    _run(live.write_live_counts(counts, sink, f"{work}/checkpoint", ONCE))
+    key = "spark.sql.streaming.stateStore.providerClass"
+    chosen = spark.conf.get(key, None)
+    if pair and not chosen:
+        # Pair state grows with viewer ZIPs x listing ZIPs x seconds: keep it in
+        # RocksDB (spills to local disk, incremental checkpoints).  The store is
+        # fixed in the new checkpoint when the query starts.
+        spark.conf.set(key, ROCKSDB)
+    try:
+        q = live.write_live_counts(counts, sink, f"{work}/checkpoint", ONCE)
+    finally:
+        if pair and not chosen:
+            spark.conf.unset(key)
+    _run(q)
     return live.read_live_view(sink)
 
 

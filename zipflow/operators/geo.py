@@ -37,3 +37,16 @@ def state_totals(view: DataFrame, zip_states: DataFrame) -> DataFrame:
     dim = zip_states.select(F.col("zipcode").alias("house_zipcode"), "state")
     return (view.join(dim, "house_zipcode", "left")
             .groupBy("state", "bucket_ts").agg(F.sum("views").alias("views")))
+
+
+def state_flows(pair_view: DataFrame, zip_states: DataFrame) -> DataFrame:
+    """Views from viewer state to listing state per bucket.
+
+    The pair view is already aggregated, so each side's join to the ZIP
+    dimension sees one row per (pair, bucket).  ZIPs the dimension lacks,
+    and missing viewer ZIPs, fall in the null state.
+    """
+    viewer = zip_states.select(F.col("zipcode").alias("user_zipcode"), F.col("state").alias("user_state"))
+    listing = zip_states.select(F.col("zipcode").alias("house_zipcode"), F.col("state").alias("house_state"))
+    return (pair_view.join(viewer, "user_zipcode", "left").join(listing, "house_zipcode", "left")
+            .groupBy("user_state", "house_state", "bucket_ts").agg(F.sum("views").alias("views")))

@@ -39,15 +39,16 @@ def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
 def spread_splits(lines: DataFrame, min_splits: int | None = None) -> DataFrame:
     """Spread lines over the cluster when the input arrives in too few splits.
 
-    Parsing JSON is the CPU-heavy step.  An input in fewer splits than the
+    Parsing JSON is the CPU-heavy step.  An input in far fewer splits than the
     cluster has cores (one large single-row-group Parquet file, a folder of a
     few big gzip files, which cannot be split) would parse on a handful of
-    cores; a repartition by a hash of the line spreads it.  A large input already has
-    at least that many splits and is left alone, so no big shuffle is added.
+    cores; a repartition by a hash of the line spreads it.  Only inputs with
+    under a quarter as many splits as cores are spread, so a large input
+    (many splits) is left alone and no big shuffle is added.
     Filters and column pruning still reach the scan below the repartition.
     """
     target = min_splits or lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
+    if lines.rdd.getNumPartitions() * 4 > target:
         return lines
     if "value" in lines.columns:
         # Hash partitioning is deterministic, so a retried task rebuilds the
