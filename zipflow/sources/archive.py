@@ -1,12 +1,14 @@
 """The event archive: raw view lines landed in hourly folders.
 
-Two layouts are supported and give the same line DataFrame
+Three layouts are supported and give the same line DataFrame
 (``msg_offset, topic_partition, archive_hour, value``):
 
 * a table with an ``archive_hour`` column (``yyyy/MM/dd/HH``), for example
   Parquet written by an archiver; period scans filter on that column, which
   Parquet receives as a pushed filter (or a partition filter when the table
   is partitioned by it);
+* Parquet under ``dt=yyyy-MM-dd/hr=HH`` folders (:func:`write_archive_partitioned`),
+  where period scans are partition filters;
 * gzip text files under ``dt=yyyy-MM-dd/hr=HH`` folders, as
   :func:`zipflow.streaming.archive.archive_topic` writes them; period scans
   become partition filters and read no other folder.
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zipflow.functions.times import archive_folder, previous_period
+from zipflow.schemas import ARCHIVE_LINE
 
 TEXT_LAYOUT = T.StructType([
     T.StructField("value", T.StringType()),
@@ -70,6 +73,29 @@ def read_archive_text(spark: SparkSession, root: str) -> DataFrame:
         "value", "dt", "hr")
 
 
+def write_archive_partitioned(lines: DataFrame, root: str, max_records_per_file: int = 5_000_000) -> None:
+    """Store archive lines as Parquet in ``dt=yyyy-MM-dd/hr=HH`` folders of their archive hour.
+
+    This is the layout period scans want at scale: a one-hour refresh then
+    lists and reads one folder.  Rows are range-partitioned by (folder,
+    topic partition, offset), so a busy hour is written by as many tasks as
+    its size needs and each file holds a contiguous, ordered run of offsets.
+    """
+    folder = F.col("archive_hour")
+    (lines.withColumn("dt", F.regexp_replace(F.substring(folder, 1, 10), "/", "-"))
+     .withColumn("hr", F.substring(folder, 12, 2))
+     .repartitionByRange("dt", "hr", "topic_partition", "msg_offset")
+     .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy("dt", "hr").parquet(root))
+
+
+def read_archive_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Archive lines written by :func:`write_archive_partitioned` (folder columns dt, hr)."""
+    schema = T.StructType(ARCHIVE_LINE.fields + [T.StructField("dt", T.StringType()),
+                                                 T.StructField("hr", T.StringType())])
+    return spread_splits(spark.read.schema(schema).parquet(root))
+
+
 def day_hours(day: dt.datetime) -> list[dt.datetime]:
     """The 24 hours of a calendar day."""
     start = day.replace(hour=0, minute=0, second=0, microsecond=0)
