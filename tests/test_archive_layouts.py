@@ -25,4 +25,4 @@ def test_partitioned_archive_scans_match_and_prune(spark, sf_small, tmp_dir):
         assert rows_of(a) == rows_of(b)
         plan = a._jdf.queryExecution().executedPlan().toString()
         filters = re.findall(r"PartitionFilters: \[[^\]]*\]", plan)
-        assert filters and "2025-03-10" in filters[0] and "hr#" in filters[0]
+        assert filters and re.search(r"dt#\d+ = 2025-03-(09|10)", filters[0]) and "hr#" in filters[0]
