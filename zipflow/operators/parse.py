@@ -41,18 +41,16 @@ def decode(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -
 
 
 def reject_reason() -> Column:
-    """Why a decoded line cannot be counted, or null when it is valid."""
-    j = F.col(_J)
-    house_zip = j["house"]["zipcode"]
+    """Why a typed line cannot be counted, or null when it is valid."""
     return (
-        F.when(j.isNull() | j[CORRUPT_FIELD].isNotNull(), F.lit("bad_json"))
-        .when(parse_event_time(j["timestamp"]).isNull(), F.lit("bad_time"))
-        .when(house_zip.isNull() | (house_zip == ""), F.lit("no_house_zip"))
+        F.when(F.col("_bad_json"), F.lit("bad_json"))
+        .when(F.col("event_ts").isNull(), F.lit("bad_time"))
+        .when(F.col("_raw_house_zip").isNull() | (F.col("_raw_house_zip") == ""), F.lit("no_house_zip"))
     )
 
 
 def event_columns() -> list[Column]:
-    """Typed activity columns of a decoded line."""
+    """Typed activity columns computed from the decoded struct ``_event``."""
     j = F.col(_J)
     return [
         parse_event_time(j["timestamp"]).alias("event_ts"),
@@ -63,11 +61,30 @@ def event_columns() -> list[Column]:
     ]
 
 
+ACTIVITY_COLUMNS = ("event_ts", "user_id", "user_zipcode", "house_zipcode", "price")
+
+
+def typed(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each line with its typed activity columns and the facts its reason needs.
+
+    The typed columns are built once, behind a second one-element generator,
+    so neither the validity filter nor the projection above it evaluates the
+    time parse or the ZIP clean-up a second time.
+    """
+    d = decode(lines, value, keep)
+    j = F.col(_J)
+    cols = [F.col(c) for c in dict.fromkeys((*keep, value))]
+    fields = F.struct(*cols,
+                      (j.isNull() | j[CORRUPT_FIELD].isNotNull()).alias("_bad_json"),
+                      j["house"]["zipcode"].alias("_raw_house_zip"),
+                      *event_columns())
+    return d.select(F.inline(F.array(fields)))
+
+
 def classify(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line with its activity columns and ``reason`` (null when valid)."""
-    d = decode(lines, value, keep)
-    return d.select(*[F.col(k) for k in keep], F.col(value), *event_columns(),
-                    reject_reason().alias("reason"))
+    return typed(lines, value, keep).select(*[F.col(k) for k in keep], F.col(value),
+                                            *ACTIVITY_COLUMNS, reject_reason().alias("reason"))
 
 
 def parse_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -76,8 +93,8 @@ def parse_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] =
     Columns named in ``keep`` (for example ``archive_hour``) ride along.
     Repeated lines all stay: a view counted twice was delivered twice.
     """
-    d = decode(lines, value, keep).where(reject_reason().isNull())
-    return d.select(*[F.col(k) for k in keep], *event_columns())
+    t = typed(lines, value, keep).where(reject_reason().isNull())
+    return t.select(*[F.col(k) for k in keep], *ACTIVITY_COLUMNS)
 
 
 def quarantine_events(lines: DataFrame, value: str = "value",
@@ -88,8 +105,8 @@ def quarantine_events(lines: DataFrame, value: str = "value",
     With ``strict=True`` the returned plan fails at run time on the first
     rejected line, as a job that must not skip input would.
     """
-    d = decode(lines, value, keep)
-    out = d.where(reject_reason().isNotNull()).select(
+    t = typed(lines, value, keep)
+    out = t.where(reject_reason().isNotNull()).select(
         *[F.col(k) for k in keep], F.col(value), reject_reason().alias("reason"))
     if strict:
         out = out.withColumn(

@@ -124,6 +124,7 @@ class KeyedView:
             return
         old = (self.spark.read.schema(self._stored_schema()).parquet(self.path)
                .where(F.col(pc).isin(touched)).select(*self.schema.fieldNames()))
-        same_key = [old[k].eqNullSafe(new[k]) for k in self.keys]
-        kept = old.join(new, same_key, "left_anti")
+        new_keys = new.select(*self.keys).distinct()
+        same_key = [old[k].eqNullSafe(new_keys[k]) for k in self.keys]
+        kept = old.join(new_keys, same_key, "left_anti")
         self._write(kept.unionByName(new).checkpoint(eager=True))
