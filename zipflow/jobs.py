@@ -32,7 +32,7 @@ from zipflow.plans.maintenance import (ViewSet, backfill_hourly, rebuild, refres
 from zipflow.sinks.period_files import read_period_files as _read_period_files
 from zipflow.sinks.period_files import write_period_files as _write_period_files
 from zipflow.sinks.store import new_work_dir
-from zipflow.sources.archive import read_archive_table
+from zipflow.sources.archive import read_archive_table, read_archive_text
 from zipflow.sources.archive import scan_previous_day as _scan_previous_day
 from zipflow.sources.archive import scan_previous_hour as _scan_previous_hour
 from zipflow.sources.files import read_table
@@ -536,14 +536,26 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ONCE = {"availableNow": True}
+EVERY_5S = {"processingTime": "5 seconds"}
 
 
 def _run(query) -> None:
+    """Wait for a query started with ``availableNow`` to finish."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _run_caught_up(query) -> None:
+    """Let a triggered query process everything available, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def read_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records decoded into activity rows by a stream, landed as Parquet and read back."""
     work = new_work_dir(spark, "topic-events")
@@ -563,7 +575,6 @@ def quarantine_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_topic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records landed as gzip text in event-hour folders; all lines read back."""
-    from zipflow.sources.archive import read_archive_text
     work = new_work_dir(spark, "archive")
     _run(stream_archive.archive_topic(_topic(spark, data_dir), f"{work}/hourly",
                                       f"{work}/checkpoint", ONCE))
@@ -582,11 +593,11 @@ def _live_history(spark, data_dir, pair=False, lateness=None) -> DataFrame:
         # fixed in the new checkpoint when the query starts.
         spark.conf.set(key, ROCKSDB)
     try:
-        q = live.write_live_counts(counts, sink, f"{work}/checkpoint", ONCE)
+        q = live.write_live_counts(counts, sink, f"{work}/checkpoint", EVERY_5S)
     finally:
         if pair and not chosen:
             spark.conf.unset(key)
-    _run(q)
+    _run_caught_up(q)
     return live.read_live_view(sink)
 
 
@@ -612,11 +623,11 @@ def live_zip_views_stream(spark: SparkSession, data_dir: str, lateness_seconds:
     sink = live.RetainedLiveView(spark, f"{work}/view", ttl_seconds)
     topic = _topic(spark, data_dir)
     counts = live.live_counts(live.topic_events(topic), False, lateness_seconds)
-    q = live.write_live_counts(counts, sink, f"{work}/checkpoint", ONCE)
+    q = live.write_live_counts(counts, sink, f"{work}/checkpoint", EVERY_5S)
     r = stream_archive.write_rejects(live.topic_rejects(_topic(spark, data_dir)),
-                                     f"{work}/rejects", f"{work}/rejects-checkpoint", ONCE)
-    _run(q)
-    _run(r)
+                                     f"{work}/rejects", f"{work}/rejects-checkpoint", EVERY_5S)
+    _run_caught_up(q)
+    _run_caught_up(r)
     return sink.read()
 
 
