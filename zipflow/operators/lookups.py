@@ -46,10 +46,9 @@ def history_range(view: DataFrame, zipcode: str, span: str = "week") -> DataFram
         raise ValueError(f"span must be one of {sorted(SPANS)}")
     one = view.where(F.col("house_zipcode") == zip_arg(zipcode))
     if SPANS[span] is not None:
-        newest = one.groupBy("house_zipcode").agg(F.max("bucket_ts").alias("_newest"))
+        newest = one.select(F.max("bucket_ts")).scalar()
         secs = int(SPANS[span].total_seconds())
-        one = (one.join(newest, "house_zipcode")
-               .where(F.col("bucket_ts") >= F.col("_newest") - F.make_dt_interval(secs=F.lit(secs))))
+        one = one.where(F.col("bucket_ts") >= newest - F.make_dt_interval(secs=F.lit(secs)))
     return one.select(epoch_ms("bucket_ts").alias("epoch_ms"), "views").orderBy("epoch_ms")
 
 

@@ -90,13 +90,11 @@ class RetainedLiveView:
         u = updates.select("house_zipcode", "bucket_ts", "views")
         old = self.store.read()
         same = [old[k].eqNullSafe(u[k]) for k in ("house_zipcode", "bucket_ts")]
-        merged = (old.join(u, same, "left_anti").unionByName(u)
-                  .withColumn("_slot", F.lit(0)))
-        newest = merged.groupBy("_slot").agg(F.max("bucket_ts").alias("_newest"))
+        merged = old.join(u, same, "left_anti").unionByName(u)
+        # The newest second is a scalar subquery: computed once, no join.
+        newest = merged.select(F.max("bucket_ts")).scalar()
         ttl = F.make_dt_interval(secs=F.lit(self.ttl))
-        kept = (merged.join(newest, "_slot").where(F.col("bucket_ts") > F.col("_newest") - ttl)
-                .drop("_slot", "_newest"))
-        self.store.replace_partitions(kept)
+        self.store.replace_partitions(merged.where(F.col("bucket_ts") > newest - ttl))
 
     def read(self) -> DataFrame:
         return self.store.read()
