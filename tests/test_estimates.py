@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from zipflow import jobs
-from zipflow.operators.parse import parse_events
-from zipflow.sources.files import read_table
 from zipflow.sources.topic import topic_table
 from zipflow.streaming.live import topic_events
 

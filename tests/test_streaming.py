@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from zipflow.schemas import TOPIC_RECORD
 from zipflow.sources.archive import read_archive_text

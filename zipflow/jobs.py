@@ -14,18 +14,16 @@ wall-clock values.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipflow.functions import normalize_zip, parse_event_time, truncate
+from zipflow.functions import normalize_zip, parse_event_time
 from zipflow.functions.times import default_period, period_of, time_prefix
 from zipflow.operators import audience, geo, lookups, market, views
 from zipflow.operators.lateness import late_line_counts as _late_line_counts
-from zipflow.operators.parse import (classify, decode, in_period_prefilter, parse_events,
-                                     quarantine_events)
+from zipflow.operators.parse import decode, in_period_prefilter, parse_events, quarantine_events
 from zipflow.operators.publish import encode_messages, publish, read_published
 from zipflow.plans.maintenance import (ViewSet, backfill_hourly, rebuild, refresh_daily,
                                        refresh_hourly)

@@ -45,7 +45,7 @@ class ViewSet:
         self.pair_daily = KeyedView(spark, f"{self.root}/pair_daily", PAIR_EXPORT, pk, by_day)
         by_archive_day = ("day", F.regexp_replace(F.substring("archive_hour", 1, 10), "/", ""))
         self.quarantine = KeyedView(spark, f"{self.root}/quarantine", QUARANTINE, ["archive_hour"],
-                                    by_archive_day)
+                                    by_archive_day, unique_keys=False)
 
     def view(self, name: str) -> KeyedView:
         return {"zip_hour": self.zip_hourly, "zip_day": self.zip_daily,

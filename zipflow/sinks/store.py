@@ -60,9 +60,10 @@ class KeyedView:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: list[str], partition: tuple[str, Column]):
+                 keys: list[str], partition: tuple[str, Column], unique_keys: bool = True):
         self.spark, self.path, self.schema = spark, path, schema
         self.keys = list(keys)
+        self.unique_keys = unique_keys
         self.partition_col, self.partition_expr = partition
         self.max_records_per_file = 5_000_000
 
@@ -85,8 +86,15 @@ class KeyedView:
     def _write(self, df: DataFrame) -> None:
         # Range partitioning on (partition, key): a day's rows are spread over
         # as many tasks as its size needs, each writing few files, sorted by key.
-        (df.withColumn(self.partition_col, self.partition_expr.cast("bigint"))
-         .repartitionByRange(self.partition_col, *self.keys)
+        # When a key repeats (a quarantine keyed by folder), a row id breaks the
+        # tie so that one busy key can still be split over tasks.
+        order = [self.partition_col, *self.keys]
+        out = df.withColumn(self.partition_col, self.partition_expr.cast("bigint"))
+        if not self.unique_keys:
+            out = out.withColumn("_row", F.monotonically_increasing_id())
+            order.append("_row")
+        (out.repartitionByRange(*order)
+         .select(*self.schema.fieldNames(), self.partition_col)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", self.max_records_per_file)
