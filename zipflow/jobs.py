@@ -516,7 +516,7 @@ def rebuild_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_hourly_range(spark: SparkSession, data_dir: str, first: str = "2025-03-01 00:00:00",
-                          last: str = "2025-03-28 23:00:00", hours_per_batch: int = 24) -> DataFrame:
+                          last: str = "2025-03-28 23:00:00", hours_per_batch: int = 168) -> DataFrame:
     """Hourly ZIP refresh for every hour of a range; the stored hourly view afterwards."""
     vs = _view_set(spark, data_dir, ("zip_hour",))
     backfill_hourly(_archive(spark, data_dir), vs, first, last, hours_per_batch)
