@@ -50,8 +50,13 @@ def spread_splits(lines: DataFrame, min_splits: int | None = None) -> DataFrame:
     (many splits) is left alone and no big shuffle is added.
     Filters and column pruning still reach the scan below the repartition.
     """
-    target = min_splits or lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() * 4 > target:
+    try:
+        target = min_splits or lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) cannot tell; leave the input as is.
+        return lines
+    if splits * 4 > target:
         return lines
     if "value" in lines.columns:
         # Hash partitioning is deterministic, so a retried task rebuilds the

@@ -100,13 +100,15 @@ class RetainedLiveView:
         return self.store.read()
 
 
-def write_live_counts(counts: DataFrame, sink, checkpoint: str, trigger: dict | None = None,
-                      query_name: str | None = None):
-    """Start the update-mode stream of running counts into a keyed sink.
-
-    ``sink`` is a :class:`KeyedView` (hour-partitioned history) or a
-    :class:`RetainedLiveView`.  ``trigger`` defaults to a 5 s processing-time
-    trigger, the cadence the live page polls at.
+def stream_upsert(stream: DataFrame, sink, checkpoint: str, trigger: dict | None = None,
+                  query_name: str | None = None, output_mode: str = "update"):
+    """Start a stream whose every micro-batch is written by key into ``sink``.
+
+    ``sink`` is a :class:`KeyedView` (rows replace rows with the same key) or
+    a :class:`RetainedLiveView`.  A batch replayed after a failure rewrites the
+    same rows, so together with the checkpoint the result is exactly once.
+    ``trigger`` defaults to a 5 s processing-time trigger, the cadence the
+    live page polls at.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if isinstance(sink, RetainedLiveView):
@@ -114,7 +116,7 @@ def write_live_counts(counts: DataFrame, sink, checkpoint: str, trigger: dict |
         else:
             sink.upsert(batch)
 
-    w = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    w = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint)
          .trigger(**(trigger or {"processingTime": "5 seconds"})))
     if query_name:
@@ -122,6 +124,12 @@ def write_live_counts(counts: DataFrame, sink, checkpoint: str, trigger: dict |
     return w.start()
 
 
+def write_live_counts(counts: DataFrame, sink, checkpoint: str, trigger: dict | None = None,
+                      query_name: str | None = None):
+    """Start the update-mode stream of running counts (:func:`live_counts`) into a keyed sink."""
+    return stream_upsert(counts, sink, checkpoint, trigger, query_name)
+
+
 def expire_rows(view: DataFrame, as_of, ttl_seconds: int = 120) -> DataFrame:
     """Rows whose event second is strictly after ``as_of - ttl`` (age by event time)."""
     cutoff = as_datetime(as_of) - dt.timedelta(seconds=ttl_seconds)
