@@ -110,3 +110,30 @@ def test_topic_rejects_have_reasons(spark, tmp_dir):
     df = spark.createDataFrame(recs, TOPIC_RECORD)
     got = sorted((r.offset, r.reason) for r in live.topic_rejects(df).collect())
     assert got == [(0, "bad_json"), (1, "bad_time"), (2, "no_house_zip")]
+
+
+def test_topic_replayed_in_receive_order_stays_within_lateness_bounds(spark, sf_small, tmp_dir):
+    """The topic copy fed in 20-minute slices of receive time, one micro-batch each."""
+    from pyspark.sql import functions as F
+
+    from zipflow.sources.topic import topic_table
+
+    topic = topic_table(spark, os.path.join(sf_small, "view_topic.parquet"))
+    slot = (F.unix_timestamp("timestamp") / 1200).cast("long")
+    slices = topic.withColumn("slot", slot)
+    src = os.path.join(tmp_dir, "src")
+    sink = live.live_view(spark, os.path.join(tmp_dir, "view"))
+    for i, s in enumerate(sorted(r[0] for r in slices.select("slot").distinct().collect())):
+        slices.where(F.col("slot") == s).drop("slot").coalesce(1).write.parquet(f"{src}/b{i:03d}")
+        events = live.topic_events(topic_stream(spark, src, "parquet", {"recursiveFileLookup": "true"}))
+        _run(live.write_live_counts(live.live_counts(events, lateness_seconds=120), sink,
+                                    os.path.join(tmp_dir, "ckpt"), ONCE))
+    got = {(r.house_zipcode, r.bucket_ts): r.views for r in sink.read().collect()}
+    ev = live.topic_events(topic).withColumn("bucket_ts", F.date_trunc("second", "event_ts"))
+    in_time = F.col("received") <= F.col("event_ts") + F.expr("INTERVAL 118 SECONDS")
+    bounds = {(r.house_zipcode, r.bucket_ts): (r.lo, r.hi) for r in ev.groupBy("house_zipcode", "bucket_ts")
+              .agg(F.count(F.when(in_time, 1)).alias("lo"), F.count(F.lit(1)).alias("hi")).collect()}
+    assert set(got) <= set(bounds)
+    for key, (lo, hi) in bounds.items():
+        if lo > 0:
+            assert lo <= got[key] <= hi
