@@ -137,3 +137,16 @@ def test_topic_replayed_in_receive_order_stays_within_lateness_bounds(spark, sf_
     for key, (lo, hi) in bounds.items():
         if lo > 0:
             assert lo <= got[key] <= hi
+
+
+def test_live_feed_polling_serves_feeds_while_streaming(spark, sf_small):
+    from zipflow import jobs
+
+    out = jobs.live_feed_polling(spark, sf_small, polls=2, interval_seconds=1.0, n=5).collect()
+    assert out, "the feed had rows while the stream ran"
+    per_poll = {}
+    for r in out:
+        per_poll.setdefault(r.poll, []).append((r.bucket_ts, r.house_zipcode))
+    for rows in per_poll.values():
+        assert len(rows) <= 5
+        assert rows == sorted(rows, key=lambda x: (-x[0].timestamp(), x[1]))

@@ -648,6 +648,8 @@ def latest_live_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 
 def _poll_feed(sink, n: int, poll: int, attempts: int = 5):
     """Read the feed once; a read that races the stream's rewrite of the view is retried."""
+    if not sink.store.exists():
+        return None
     for attempt in range(attempts):
         try:
             view = sink.read()
@@ -664,28 +666,35 @@ def _poll_feed(sink, n: int, poll: int, attempts: int = 5):
 
 
 def live_feed_polling(spark: SparkSession, data_dir: str, polls: int = 3,
-                      interval_seconds: float = 5.0, n: int = 20) -> DataFrame:
+                      interval_seconds: float = 5.0, n: int = 20,
+                      max_wait_seconds: float = 300.0) -> DataFrame:
     """Serve the live feed every few seconds while the live stream runs.
 
     The stream runs with a processing-time trigger; every ``interval`` the
     feed is read from the keyed live view at the newest second seen so far
-    (the stream's "now").  Returns each poll's rows with its number.
+    (the stream's "now").  Polls before the first micro-batch has landed find
+    no view and are not counted; after ``polls`` served feeds (or
+    ``max_wait_seconds``) the stream finishes its current batch and stops.
+    Returns each served poll's rows with its number.
     """
     work = new_work_dir(spark, "live-polling")
     sink = live.RetainedLiveView(spark, f"{work}/view", 120)
     counts = live.live_counts(live.topic_events(_topic(spark, data_dir)), False, 120)
     q = live.write_live_counts(counts, sink, f"{work}/checkpoint",
-                               {"processingTime": f"{int(interval_seconds)} seconds"})
+                               {"processingTime": f"{max(1, int(interval_seconds))} seconds"})
     feeds = []
+    deadline = time.monotonic() + max_wait_seconds
     try:
-        for i in range(polls):
+        while len(feeds) < polls and time.monotonic() < deadline:
             time.sleep(interval_seconds)
             if q.exception() is not None:
                 raise q.exception()
-            feed = _poll_feed(sink, n, i)
+            feed = _poll_feed(sink, n, len(feeds))
             if feed is not None:
                 feeds.append(feed)
     finally:
+        if q.isActive:
+            q.processAllAvailable()
         q.stop()
     if not feeds:
         return spark.createDataFrame([], "house_zipcode string, bucket_ts timestamp, clock string, "
