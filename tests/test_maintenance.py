@@ -88,3 +88,21 @@ def test_published_messages_parse_back(spark, sf_small):
     cols = ["event_ts", "user_id", "user_zipcode", "house_zipcode", "price"]
     assert rows_of(again.select(*cols)) == rows_of(original.select(*cols))
     assert msgs.where(F.col("value").rlike(r'"\{[0-9]|[0-9]\}"') | F.col("value").contains(": ")).count() == 0
+
+
+def test_lookups_on_stored_views_read_one_partition(spark, sf_small, tmp_dir):
+    import re
+
+    from zipflow.operators import lookups
+
+    archive = read_table(spark, sf_small, "view_archive")
+    vs = ViewSet(spark, tmp_dir)
+    rebuild(archive, vs)
+    hour = vs.period_views("zip_hour", "2025-03-10 13:00:00", "hour")
+    plan = hour._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*20250310", plan)
+    from_store = lookups.popular_zips(hour, "2025-03-10 13:00:00", "hour")
+    assert rows_of(from_store) == rows_of(jobs.popular_zips_hourly(spark, sf_small))
+    pairs = vs.period_views("pair_day", "2025-03-10", "day")
+    origins = lookups.viewer_origins(pairs, "14509", "2025-03-10", "day")
+    assert rows_of(origins) == rows_of(jobs.viewer_origins_daily(spark, sf_small))

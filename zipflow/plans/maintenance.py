@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipflow.functions import truncate
-from zipflow.functions.times import archive_folder, as_datetime, previous_period, ts_lit
+from zipflow.functions.times import archive_folder, as_datetime, period_of, previous_period, ts_lit
 from zipflow.operators.parse import classify
 from zipflow.operators.views import drop_user, export_pair_view, export_zip_view, roll_up
 from zipflow.schemas import PAIR_EXPORT, QUARANTINE, ZIP_EXPORT
@@ -47,6 +47,20 @@ class ViewSet:
         self.quarantine = KeyedView(spark, f"{self.root}/quarantine", QUARANTINE, ["archive_hour"],
                                     by_archive_day, unique_keys=False)
 
+    def period_views(self, name: str, period, grain: str) -> DataFrame:
+        """One period of a stored view in lookup form (``bucket_ts``, ``views``).
+
+        Reads only the day folder holding the period, so a lookup on the
+        stored views costs one partition, not the history.
+        """
+        start = period_of(period, grain)
+        stored = self.view(name).read_partitions([int(start.strftime("%Y%m%d"))])
+        fmt, key = ("yyyyMMddHH", "%Y%m%d%H") if grain == "hour" else ("yyyyMMdd", "%Y%m%d")
+        rows = stored.where(F.col("date") == int(start.strftime(key)))
+        keys = [c for c in ("user_zipcode", "house_zipcode") if c in rows.columns]
+        return rows.select(*keys, F.to_timestamp(F.col("date").cast("string"), fmt).alias("bucket_ts"),
+                           F.col("count").alias("views"))
+
     def view(self, name: str) -> KeyedView:
         return {"zip_hour": self.zip_hourly, "zip_day": self.zip_daily,
                 "pair_hour": self.pair_hourly, "pair_day": self.pair_daily}[name]

@@ -80,6 +80,13 @@ class KeyedView:
         df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         return df.select(*self.schema.fieldNames())
 
+    def read_partitions(self, values: list[int]) -> DataFrame:
+        """Only the rows stored in the given partitions (a partition filter: other folders are not listed)."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return df.where(F.col(self.partition_col).isin(values)).select(*self.schema.fieldNames())
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
 
