@@ -26,3 +26,22 @@ def test_partitioned_archive_scans_match_and_prune(spark, sf_small, tmp_dir):
         plan = a._jdf.queryExecution().executedPlan().toString()
         filters = re.findall(r"PartitionFilters: \[[^\]]*\]", plan)
         assert filters and re.search(r"dt#\d+ = 2025-03-(09|10)", filters[0]) and "hr#" in filters[0]
+
+
+def test_gzip_text_archive_scans_match(spark, sf_small, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from zipflow.sources.archive import read_archive_text
+
+    table = read_archive_table(spark, os.path.join(sf_small, "view_archive.parquet"))
+    root = os.path.join(tmp_dir, "text")
+    (table.where(F.col("value") != "")
+     .withColumn("dt", F.regexp_replace(F.substring("archive_hour", 1, 10), "/", "-"))
+     .withColumn("hr", F.substring("archive_hour", 12, 2))
+     .select("value", "dt", "hr").write.option("compression", "gzip").partitionBy("dt", "hr").text(root))
+    text = read_archive_text(spark, root)
+    a = scan_previous_hour(text, "2025-03-10 14:20:00").select("archive_hour", "value")
+    b = scan_previous_hour(table, "2025-03-10 14:20:00").where(F.col("value") != "").select("archive_hour", "value")
+    assert rows_of(a) == rows_of(b)
+    plan = a._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*2025-03-10", plan)
