@@ -118,3 +118,17 @@ def test_event_time_parsing(spark):
     got = [r[0] for r in df.select(parse_event_time("t")).collect()]
     assert got == [dt.datetime(2016, 1, 5, 13, 45, 1), None, None, None, None, None,
                    dt.datetime(2016, 1, 5, 13, 45, 1)]
+
+
+def test_zip_arguments_are_normalized_before_the_text_prefilter(spark, sf_small):
+    from tests.conftest import rows_of
+    from zipflow import jobs
+
+    assert jobs.zip_needle("x{12}y{3}") == "12"
+    assert jobs.zip_needle("{07030}") == "7030"
+    assert jobs.zip_needle("123456") == "123456"
+    want = rows_of(jobs.viewer_origins_daily(spark, sf_small, zipcode="14509"))
+    assert want
+    assert rows_of(jobs.viewer_origins_daily(spark, sf_small, zipcode="{14509}")) == want
+    hist = rows_of(jobs.zip_history_daily(spark, sf_small, zipcode="8674"))
+    assert hist and hist == rows_of(jobs.zip_history_daily(spark, sf_small, zipcode="x{08674}"))

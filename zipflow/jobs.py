@@ -14,6 +14,7 @@ wall-clock values.
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +63,23 @@ def _events(spark: SparkSession, data_dir: str, prefix: str | None = None,
     if prefix is not None:
         lines = lines.where(in_period_prefilter(F.col("value"), prefix))
     if zipcode is not None:
-        digits = zipcode.strip().strip("{}").lstrip("0")
-        if digits:
-            lines = lines.where(in_period_prefilter(F.col("value"), digits))
+        needle = zip_needle(zipcode)
+        if needle:
+            lines = lines.where(in_period_prefilter(F.col("value"), needle))
     return parse_events(lines)
 
 
+def zip_needle(zipcode: str) -> str:
+    """Text every raw line of a ZIP must contain: its normalized form without leading zeros.
+
+    A raw ZIP that normalizes to Z is Z itself or Z with some leading zeros
+    dropped (braced or not), so it always contains Z stripped of its zeros.
+    """
+    m = re.search(r"\{([0-9]+)\}", zipcode)
+    u = m.group(1) if m else zipcode
+    return (u.rjust(5, "0") if len(u) < 5 else u).lstrip("0")
+
+
 def _period_events(spark, data_dir, period, grain, zipcode=None) -> DataFrame:
     start = period_of(period, grain)
     return _events(spark, data_dir, prefix=time_prefix(start, grain), zipcode=zipcode)
