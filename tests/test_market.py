@@ -56,3 +56,23 @@ def test_period_lines(spark):
 def test_catalog_is_trimmed_padded_distinct(spark):
     lines = spark.createDataFrame([(" 7030\t",), ("07030",), ("",), ("\r10001 ",)], "entry string")
     assert sorted(r.zipcode for r in market.parse_zip_catalog(lines).collect()) == ["07030", "10001"]
+
+
+def test_period_files_one_sorted_file_per_period(spark, sf_small, tmp_dir):
+    import os
+
+    from zipflow.sinks.period_files import read_period_files, write_period_files
+    from zipflow.sources.files import read_table
+
+    long = market.unpivot_sales(read_table(spark, sf_small, "sales_wide"))
+    out = os.path.join(tmp_dir, "periods")
+    write_period_files(long, out)
+    folders = sorted(d for d in os.listdir(out) if d.startswith("period="))
+    assert len(folders) == 86
+    for d in folders[:5] + folders[-5:]:
+        files = [f for f in os.listdir(os.path.join(out, d)) if f.endswith(".csv")]
+        assert len(files) == 1
+        with open(os.path.join(out, d, files[0])) as f:
+            zips = [line.split("\t")[0] for line in f.read().splitlines()]
+        assert zips == sorted(zips) and len(zips) == len(set(zips))
+    assert read_period_files(spark, out).count() == long.count()
