@@ -111,10 +111,17 @@ def stream_upsert(stream: DataFrame, sink, checkpoint: str, trigger: dict | None
     live page polls at.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if isinstance(sink, RetainedLiveView):
-            sink.apply(batch)
-        else:
-            sink.upsert(batch)
+        # The keyed write reads the batch several times (partitions touched,
+        # keys, rows); keeping it for the call avoids re-running the batch's
+        # stateful aggregation for each read.  Lost blocks are recomputed.
+        batch = batch.persist()
+        try:
+            if isinstance(sink, RetainedLiveView):
+                sink.apply(batch)
+            else:
+                sink.upsert(batch)
+        finally:
+            batch.unpersist()
 
     w = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint)
