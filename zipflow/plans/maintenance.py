@@ -3,8 +3,9 @@
 Every job reads archive lines once.  One pass decodes each line and, in the
 same aggregation, counts valid lines per (viewer ZIP, listing ZIP, bucket)
 and groups rejected lines by identity.  That result is far smaller than the
-input; it is checkpointed and both the views and the quarantine are taken
-from it, so the JSON is never parsed twice.  The coarser views are
+input; it is written once as a Parquet table in the shared checkpoint
+folder, and both the views and the quarantine are taken from it, so the
+JSON is never parsed twice.  The coarser views are
 aggregates of the finest one, not new scans.
 
 A refresh counts only lines whose event time falls in the period it
@@ -26,7 +27,7 @@ from zipflow.functions.times import archive_folder, as_datetime, period_of, prev
 from zipflow.operators.parse import classify
 from zipflow.operators.views import drop_user, export_pair_view, export_zip_view, roll_up
 from zipflow.schemas import PAIR_EXPORT, QUARANTINE, ZIP_EXPORT
-from zipflow.sinks.store import KeyedView, path_exists
+from zipflow.sinks.store import KeyedView, materialize, path_exists
 from zipflow.sources.archive import day_hours, scan_hours
 
 class ViewSet:
@@ -108,7 +109,7 @@ def count_and_quarantine(lines: DataFrame, grain: str, same_folder: bool) -> Pas
         # Copies of one rejected line are grouped per input split, so the
         # re-expansion below never lists more rows than one split held.
         F.when(bad, F.spark_partition_id()).alias("_split"))
-    agg = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    agg = materialize(keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n")), "archive-pass")
     pairs = agg.where(F.col("reason").isNull()).select(
         "user_zipcode", "house_zipcode", "bucket_ts", F.col("n").alias("views"))
     rejects = (agg.where(F.col("reason").isNotNull())

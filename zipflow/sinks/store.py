@@ -43,6 +43,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/zipflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder of the shared checkpoint
+    folder and return it read back: lineage is cut, the data survives executor
+    loss, and a large result is stored columnar and compressed."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (possibly distributed) file system."""
     jvm = spark.sparkContext._jvm
