@@ -127,6 +127,8 @@ def test_zip_arguments_are_normalized_before_the_text_prefilter(spark, sf_small)
     assert jobs.zip_needle("x{12}y{3}") == "12"
     assert jobs.zip_needle("{07030}") == "7030"
     assert jobs.zip_needle("123456") == "123456"
+    assert jobs.zip_needle("0") == ""  # normalizes to 00000: no text test is possible
+    assert jobs.zip_needle("{0070}") == "70"
     want = rows_of(jobs.viewer_origins_daily(spark, sf_small, zipcode="14509"))
     assert want
     assert rows_of(jobs.viewer_origins_daily(spark, sf_small, zipcode="{14509}")) == want
