@@ -182,7 +182,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
     return fit_models(by_language)
 
 
-def identify(docs: DataFrame, models: LanguageModels | None, text: str = "text", max_excess: float = 1.0) -> DataFrame:
+def identify(docs: DataFrame, models: LanguageModels | None, text: str = "text", max_excess: float = 1.5) -> DataFrame:
     """The documents with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_rejected`` added."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
     kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_rejected")]
