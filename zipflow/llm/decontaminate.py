@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,9 +57,15 @@ def _describe(units: list[str]) -> list[bytes]:
     return out
 
 
-def templates(text: str | None, cache: UnitCache) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def word_cache() -> UnitCache:
+    """The words this worker process has met."""
+    return UnitCache(_describe)
+
+
+def templates(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of a text: their hashes, the same with placeholders, and which are slots."""
-    found = np.frombuffer(b"".join(cache.values_of((text or "").split())), WORD)
+    found = np.frombuffer(b"".join(word_cache().values_of([(text or "").split()])[0]), WORD)
     first = np.ones(len(found), bool)
     first[1:] = found["ends"][:-1] > 0
     filled = found["plain"] > 0
@@ -88,7 +95,6 @@ def template_windows(texts: DataFrame, marks=None) -> DataFrame:
     ``plain`` is the hash of the words as they stand and ``slots`` the hashes of the words in slots.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = UnitCache(_describe)
         possible = None
         if marks is not None:
             possible = np.zeros(MARKS, bool)
@@ -96,7 +102,7 @@ def template_windows(texts: DataFrame, marks=None) -> DataFrame:
         for batch in batches:
             rows, places, hashes, plains, slots = [], [], [], [], []
             for row, body in enumerate(batch.column(2)):
-                plain, typed, slot = templates(body.as_py(), cache)
+                plain, typed, slot = templates(body.as_py())
                 template = window_hashes(typed)
                 at = np.arange(len(template)) if possible is None else np.flatnonzero(
                     possible[template & np.uint64(MARKS - 1)])

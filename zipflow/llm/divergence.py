@@ -1,7 +1,7 @@
 """Quality rules for texts: simple counts and how far a text strays from its language.
 
 The reference of a language is learned from all of its documents: the shares of
-nine character classes, and the shares of its common words.  A text is compared
+seven character classes, and the shares of its common words.  A text is compared
 with its language's reference by the Jensen-Shannon distance (0 to 1) of both
 histograms.  Texts too short for a stable histogram aren't judged that way.
 
@@ -22,34 +22,42 @@ from pyspark.sql import functions as F
 
 from zipflow.llm.expressions import SPACE, let, whole_text, words
 
-#: Character classes of the first histogram; what is left over is the ninth class.
-CLASSES = ("[aeiou]", "[bcdfghjklmnpqrstvwxyz]", "[[\\p{L}]&&[^a-z\\p{Lu}]]", "\\p{Lu}", "\\p{N}", "[.,;:!?'\"()-]",
-           "[\\x20\\t]", "\\n")
+#: Character classes besides a-z and blanks, which come first, and all that is left over, which comes last.
+CLASSES = ("\\p{Lu}", "[\\p{L}&&[^\\p{Lu}]]", "\\p{N}", "[.,;:!?'\"()-]", "[\\n\\t]")
 WINDOW = 8
 
 
 def class_counts(text: Column) -> Column:
-    """Characters of each class, the rest last."""
-    counted = F.array(*[F.regexp_count(text, F.lit(c)).cast("double") for c in CLASSES])
-    return let(counted, lambda c: F.concat(c, F.array(
-        F.char_length(text) - F.aggregate(c, F.lit(0.0), lambda a, x: a + x))))
+    """Characters of each class."""
+    def count(rest: Column) -> Column:
+        found = [F.char_length(text) - F.char_length(rest)]
+        for one in CLASSES:
+            left = F.regexp_replace(rest, one, "")
+            found.append(F.char_length(rest) - F.char_length(left))
+        listed = F.array(*[f.cast("double") for f in found])
+        return let(listed, lambda c: F.concat(c, F.array(
+            F.char_length(text) - F.aggregate(c, F.lit(0.0), lambda a, x: a + x))))
+
+    return let(F.regexp_replace(text, "[a-z\\x20]+", ""), count)
 
 
 def distance(one: Column, other: Column) -> Column:
-    """Jensen-Shannon distance, base 2, of two histograms; 0 if either is empty."""
+    """Jensen-Shannon distance, base 2, of two histograms; 0 if either is empty, null if ``other`` is."""
     def total(h: Column) -> Column:
         return F.aggregate(h, F.lit(0.0), lambda a, x: a + x)
 
     def part(x: Column, middle: Column) -> Column:
         return F.when(x > 0, x * F.log2(x / middle)).otherwise(0.0)
 
-    def diverge(sums: Column) -> Column:
-        terms = F.zip_with(one, other, lambda x, y: let(F.struct(
-            (x / sums["a"]).alias("p"), (y / sums["b"]).alias("q")), lambda s: (
+    def diverge(h: Column) -> Column:
+        terms = F.zip_with(h["one"], h["other"], lambda x, y: let(F.struct(
+            (x / h["a"]).alias("p"), (y / h["b"]).alias("q")), lambda s: (
                 part(s["p"], (s["p"] + s["q"]) / 2) + part(s["q"], (s["p"] + s["q"]) / 2)) / 2))
-        return F.when((sums["a"] > 0) & (sums["b"] > 0), F.sqrt(F.greatest(total(terms), F.lit(0.0)))).otherwise(0.0)
+        return F.when((h["a"] > 0) & (h["b"] > 0), F.sqrt(F.greatest(total(terms), F.lit(0.0)))).otherwise(0.0)
 
-    return let(F.struct(total(one).alias("a"), total(other).alias("b")), diverge)
+    summed = let(F.struct(one.alias("one"), other.alias("other")), lambda h: F.struct(
+        h["one"].alias("one"), h["other"].alias("other"), total(h["one"]).alias("a"), total(h["other"]).alias("b")))
+    return F.when(other.isNotNull(), let(summed, diverge))
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -83,7 +91,7 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang", common_s
     """
     rows = docs.select(_code(F.col(lang)).alias("lang"), whole_text(F.col(text)).alias("text"))
     sums = rows.select("lang", class_counts(F.col("text")).alias("c")).groupBy("lang").agg(
-        *[F.sum(F.get("c", F.lit(i))).alias(f"c{i}") for i in range(len(CLASSES) + 1)])
+        *[F.sum(F.get("c", F.lit(i))).alias(f"c{i}") for i in range(len(CLASSES) + 2)])
     counts = (rows.select("lang", F.explode(words(F.lower("text"))).alias("word"))
               .groupBy("lang", "word").agg(F.count("*").alias("n")))
 
@@ -93,7 +101,7 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang", common_s
                   .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", (F.col("n") / F.col("total")).alias("p"))))
                                        .alias("w")))
         return classes.join(common, "lang", "left").select(
-            "lang", F.array(*[F.col(f"c{i}").cast("double") for i in range(len(CLASSES) + 1)]).alias("classes"),
+            "lang", F.array(*[F.col(f"c{i}").cast("double") for i in range(len(CLASSES) + 2)]).alias("classes"),
             F.coalesce(F.col("w.word"), F.array().cast("array<string>")).alias("common"),
             F.coalesce(F.col("w.p"), F.array().cast("array<double>")).alias("p"))
 
@@ -128,9 +136,9 @@ def judge(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str =
         "doc_id", F.inline(F.array(let(tokens, lambda t: F.struct(
             F.size(t).cast("long").alias("n_words"), repeated_words(t).alias("n_repeat_words"))))),
         F.char_length(space_free).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.char_length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.when(F.col("classes").isNotNull(), distance(class_counts(F.col("text")), F.col("classes"))).alias("class_distance"),
+        distance(class_counts(F.col("text")), F.col("classes")).alias("class_distance"),
         let(words(F.lower("text")), lambda w: let(
             F.concat(F.lit(" "), F.array_join(w, "  "), F.lit(" ")),
             lambda padded: distance(common_counts(padded, F.size(w).cast("double")), F.col("shares"))))

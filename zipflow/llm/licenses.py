@@ -2,7 +2,8 @@
 
 Texts and known notices are cut into overlapping windows of five words.  The
 minima of four hash functions over a window's words, in two bands of two, are
-looked up among those of the notices.  A notice counts as found when at least
+looked up among those of the notices.  (The largest value of a hash function is
+the minimum of the reversed one, so two functions give four.)  A notice counts as found when at least
 ``least`` of its five-word shingles stand in the text, so some window is intact;
 an intact window has the same minima in every band and is always retrieved.
 
@@ -16,7 +17,9 @@ gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zipflow.llm.expressions import let, whole_text
@@ -43,64 +46,70 @@ NOTICES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights"),
 )
 WORDS = 5
-#: Masks that turn one word hash into four.
-MASKS = (0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0x3C6EF372FE94F82B, 0x510E527FADE682D1)
+#: Turns one hash function into a second one with another order.
+MASK = 0x1F83D9ABFB41BD6B
 
 
 def plain_words(text: Column) -> Column:
-    """Hashes of the lower-cased runs of letters and digits."""
-    found = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+", -1), lambda w: w != "")
-    return F.transform(found, lambda w: F.xxhash64(w))
+    """Hashes of the lower-cased runs of a-z and digits."""
+    found = F.split(F.lower(text), "[^a-z0-9]+", -1)
+    return F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w))
+
+
+def _windows(hashes: Column, value: Callable[[Column], Column]) -> Column:
+    """``value`` of each window of five words."""
+    return let(hashes, lambda h: F.when(F.size(h) >= WORDS, F.transform(
+        F.sequence(F.lit(1), F.size(h) - WORDS + 1), lambda i: value(F.slice(h, i, WORDS))))
+        .otherwise(F.array().cast("array<bigint>")))
+
+
+def shingles(hashes: Column) -> Column:
+    """A hash of each window's word sequence."""
+    return _windows(hashes, lambda w: F.xxhash64(w))
 
 
-def window_hashes(hashes: Column) -> Column:
-    """Per window of five words: ``shingle``, the hash of their sequence, and ``low`` and ``high``, the band keys."""
-    def window(i: Column) -> Column:
-        parts = [F.get(hashes, i + k) for k in range(WORDS)]
-        minima = [F.least(*[p.bitwiseXOR(F.lit(mask)) for p in parts]) for mask in MASKS]
-        return F.struct(F.xxhash64(*parts).alias("shingle"), F.xxhash64(*minima[:2]).alias("low"),
-                        F.xxhash64(*minima[2:]).alias("high"))
+def bands(hashes: Column) -> tuple[Column, Column]:
+    """The keys of each window in both bands."""
+    def key(w: Column) -> Column:
+        return F.xxhash64(F.array_min(w), F.array_max(w))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(hashes) - WORDS), window)
-    none = F.array().cast("array<struct<shingle:bigint,low:bigint,high:bigint>>")
-    return F.when(F.size(hashes) >= WORDS, windows).otherwise(none)
+    return _windows(hashes, key), _windows(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(MASK))), key)
 
 
-def notice_windows(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> list[tuple[str, list]]:
-    """The windows of each notice, computed by the same expressions as those of texts."""
+def known_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> list[Row]:
+    """``name, shingles, low, high`` of each notice, computed by the same expressions as those of texts."""
     rows = docs.sparkSession.createDataFrame([(i, *n) for i, n in enumerate(notices)], "i int, name string, text string")
-    windows = let(plain_words(F.col("text")), window_hashes)
-    return [(r["name"], r["w"]) for r in rows.select("i", "name", windows.alias("w")).orderBy("i").collect()]
+    hashed = rows.select("i", "name", plain_words(F.col("text")).alias("h"))
+    low, high = bands(F.col("h"))
+    return hashed.select("i", "name", shingles(F.col("h")).alias("shingles"), low.alias("low"), high.alias("high")) \
+        .where(F.size("shingles") > 0).orderBy("i").collect()
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.8,
                   notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """``doc_id`` and ``licenses``: the names and highest shares of the notices in each text, by name."""
-    known = [(name, w) for name, w in notice_windows(docs, notices) if w]
-
-    def longs(values) -> Column:
-        return F.array(*[F.lit(v) for v in sorted(set(values))]).cast("array<bigint>")
-
-    def search(windows: Column) -> Column:
-        def retrieve(bands: Column) -> Column:
-            found = [F.when(
-                F.arrays_overlap(bands["low"], longs(x["low"] for x in w))
-                | F.arrays_overlap(bands["high"], longs(x["high"] for x in w)),
-                F.struct(F.lit(name).alias("name"), (F.size(F.array_intersect(
-                    bands["shingle"], longs(x["shingle"] for x in w))) / len({x["shingle"] for x in w})).alias("share")))
-                for name, w in known]
-            return F.filter(F.array(*found), lambda x: F.coalesce(x["share"] >= least, F.lit(False)))
-
-        bands = F.struct(F.transform(windows, lambda x: x["shingle"]).alias("shingle"),
-                         F.transform(windows, lambda x: x["low"]).alias("low"),
-                         F.transform(windows, lambda x: x["high"]).alias("high"))
-        any_low = F.arrays_overlap(F.transform(windows, lambda x: x["low"]), longs(x["low"] for _, w in known for x in w))
-        any_high = F.arrays_overlap(F.transform(windows, lambda x: x["high"]), longs(x["high"] for _, w in known for x in w))
-        return F.when(any_low | any_high, let(bands, retrieve)).otherwise(
-            F.array().cast("array<struct<name:string,share:double>>"))
-
-    windows = let(plain_words(whole_text(F.col(text))), window_hashes)
+    known = known_notices(docs, notices)
+
+    def longs(*values) -> Column:
+        return F.array(*[F.lit(v) for v in sorted(set().union(*values))]).cast("array<bigint>")
+
+    def search(hashes: Column) -> Column:
+        low, high = bands(hashes)
+        none = F.array().cast("array<struct<name:string,share:double>>")
+
+        def retrieve(keys: Column) -> Column:
+            candidate = [F.arrays_overlap(keys["low"], longs(n["low"])) | F.arrays_overlap(keys["high"], longs(n["high"]))
+                         for n in known]
+            verified = let(shingles(hashes), lambda found: F.array(*[F.when(c, F.struct(
+                F.lit(n["name"]).alias("name"), (F.size(F.array_intersect(found, longs(n["shingles"])))
+                                                 / len(set(n["shingles"]))).alias("share"))) for c, n in zip(candidate, known)]))
+            near = (F.arrays_overlap(keys["low"], longs(*[n["low"] for n in known]))
+                    | F.arrays_overlap(keys["high"], longs(*[n["high"] for n in known])))
+            return F.when(near, F.filter(verified, lambda x: F.coalesce(x["share"] >= least, F.lit(False)))).otherwise(none)
+
+        return let(F.struct(low.alias("low"), high.alias("high")), retrieve)
+
     best = F.transform(F.array_distinct(F.col("found.name")), lambda name: F.struct(name.alias("name"), F.array_max(
         F.transform(F.filter("found", lambda x: x["name"] == name), lambda x: x["share"])).alias("share")))
-    return docs.select(F.col(doc_id).alias("doc_id"), let(windows, search).alias("found")).select(
+    return docs.select(F.col(doc_id).alias("doc_id"), let(plain_words(whole_text(F.col(text))), search).alias("found")).select(
         "doc_id", F.array_sort(best).alias("licenses"))

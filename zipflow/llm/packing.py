@@ -17,8 +17,10 @@ gives no pieces.
 from __future__ import annotations
 
 import math
+import struct
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +34,28 @@ from zipflow.sinks.store import materialize
 PIECE = "doc_id long, source string, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
+@lru_cache(maxsize=4)
+def id_cache(definition: str) -> UnitCache:
+    """The ids, as bytes, of the units this worker process has met."""
+    def encode(units: list[str]) -> list[bytes]:
+        found = load_tokenizer(definition).encode_batch_fast(units, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+
+    return UnitCache(encode)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """``doc_id, source, n_tokens, ids`` with ids as little-endian unsigned 32-bit numbers, the end token last."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     end = np.uint32(end_id).astype("<u4").tobytes()
 
-    def encode(units: list[str]) -> list[bytes]:
-        found = load_tokenizer(definition.value).encode_batch_fast(units, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = UnitCache(encode)
+        cache = id_cache(definition.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = [b"".join(cache.values_of(spaced_units(t.as_py() or ""))) + end for t in part.column(2)]
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                units = [spaced_units(t.as_py() or "") for t in part.column(2)]
+                ids = [b"".join(found) + end for found in cache.values_of(units)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array([len(i) // 4 for i in ids], pa.int64()),
                      pa.array(ids, pa.binary())], ["doc_id", "source", "n_tokens", "ids"])

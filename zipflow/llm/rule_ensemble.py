@@ -39,11 +39,11 @@ def statistics(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n", -1), lambda line: line != "")
 
         def share(pattern: str) -> Column:
-            return F.regexp_count(text, F.lit(pattern)) / chars
+            return F.char_length(F.regexp_replace(text, f"[^{pattern}]+", "")) / chars
 
         values = (F.log1p(F.size(w).cast("double")), F.char_length(F.array_join(w, "")) / n,
                   F.size(F.array_distinct(w)) / n, F.size(F.filter(w, lambda x: F.char_length(x) <= 3)) / n,
-                  repeats / n, share(r"[#*$%&|<>@~^_=+\\{}\[\]]"), share(r"\p{Lu}"), share(r"\p{N}"), share("[.,;:!?]"),
+                  repeats / n, share(r"#*$%&|<>@~^_=+\\{}\[\]"), share(r"\p{Lu}"), share(r"\p{N}"), share(".,;:!?"),
                   let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))) / F.greatest(F.size(x), F.lit(1))))
         return F.struct(*[v.alias(name) for name, v in zip(STATISTICS, values)])
 

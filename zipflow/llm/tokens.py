@@ -46,6 +46,12 @@ def count_units(definition: str, units: list[str]) -> list[int]:
     return [len(e.ids) for e in load_tokenizer(definition).encode_batch_fast(units, add_special_tokens=False)]
 
 
+@lru_cache(maxsize=4)
+def count_cache(definition: str) -> UnitCache:
+    """The counts this worker process has found so far."""
+    return UnitCache(lambda units: count_units(definition, units))
+
+
 def frequent_word_counts(definition: str, word_end: str = "</w>") -> tuple[bytes, np.ndarray]:
     """The vocabulary's whole words, as one text, and their token counts."""
     vocabulary = load_tokenizer(definition).get_vocab(with_added_tokens=False)
@@ -66,18 +72,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, frequent, counts = shared.value
         first = dict(zip(frequent.decode().split("\n"), counts.tolist()))
-        second = UnitCache(lambda units: count_units(definition, units))
+        second = count_cache(definition)
         for batch in batches:
             totals = []
-            for body in batch.column(1):
-                body = body.as_py() or ""
-                units = [body] if UNSURE.search(body) else body.split()
-                known = list(map(first.get, units))
-                if None in known:
-                    missed = [u for u, n in zip(units, known) if n is None]
-                    totals.append(sum(n for n in known if n) + sum(second.values_of(missed)))
-                else:
-                    totals.append(sum(known))
+            for at in range(0, batch.num_rows, 500):
+                texts = [t.as_py() or "" for t in batch.column(1).slice(at, 500)]
+                units = [[t] if UNSURE.search(t) else t.split() for t in texts]
+                known = [list(map(first.get, u)) for u in units]
+                missed = second.values_of([[w for w, n in zip(u, k) if n is None] for u, k in zip(units, known)])
+                totals += [sum(filter(None, k)) + sum(m) for k, m in zip(known, missed)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(totals, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 

@@ -29,22 +29,29 @@ def spaced_units(text: str) -> list[str]:
 class UnitCache(dict):
     """Encoded units of one worker process; ``encode`` maps new units to values.
 
-    It holds at most ``limit`` units, and starts afresh when full, so that its memory stays bounded.
+    It keeps two generations of at most ``limit`` units each: when the younger one
+    is full it becomes the older one, and units still in use move on.  So memory
+    stays bounded and frequent units are encoded once.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 400_000, longest: int = 64):
         super().__init__()
-        self.encode, self.limit, self.longest = encode, limit, longest
-
-    def values_of(self, units: list[str]) -> list:
-        """The value of each unit, in order."""
-        new = list({u for u in units if u not in self})
+        self.encode, self.limit, self.longest, self.older = encode, limit, longest, {}
+
+    def values_of(self, texts: list[list[str]]) -> list[list]:
+        """The value of each unit of each text, in order."""
+        if len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+        new = {u for units in texts for u in units if u not in self}
+        if self.older:
+            kept = {u: self.older[u] for u in new if u in self.older}
+            self.update(kept)
+            new.difference_update(kept)
+        new = list(new)
         if new:
-            if len(self) + len(new) > self.limit:
-                self.clear()
-                new = list(set(units))
             self.update(zip(new, self.encode(new)))
-        found = list(map(self.__getitem__, units))
+        found = [list(map(self.__getitem__, units)) for units in texts]
         for unit in new:
             if len(unit) > self.longest:
                 del self[unit]
