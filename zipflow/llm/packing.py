@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipflow.llm.tokens import load_tokenizer, read_definition
-from zipflow.llm.units import UnitCache, spaced_units
+from zipflow.llm.units import UnitCache, atoms, spaced_units
 from zipflow.sinks.store import materialize
 
 PIECE = "doc_id long, source string, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
@@ -41,7 +41,8 @@ def id_cache(definition: str) -> UnitCache:
         found = load_tokenizer(definition).encode_batch_fast(units, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
-    return UnitCache(encode)
+    parts = UnitCache(encode, limit=200_000)
+    return UnitCache(lambda units: [b"".join(p) for p in parts.values_of(list(map(atoms, units)))], limit=200_000)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
@@ -142,4 +143,6 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, slice_tokens:
             "doc_tokens": documents.column("n_tokens").take(pa.array(doc)),
             "sequence_id": place // window, "offset": place % window})
 
+    # Partitions of some 128 MB, however large the corpus: slices are packed one at a time within them.
+    dealt = dealt.repartition(math.ceil(slices / 8), "slice")
     return dealt.groupBy("slice").cogroup(deficits.groupBy("slice")).applyInArrow(pack_slice, PIECE)

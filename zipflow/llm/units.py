@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable
 #: Characters that libraries disagree on as white space; texts with them are encoded whole.
 UNSURE = re.compile("[\x1c-\x1f]")
 DOUBLE_SPACE = re.compile(r"\s\s")
+MARKS = frozenset(".,;:!?")
 INNER_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -26,6 +27,17 @@ def spaced_units(text: str) -> list[str]:
     return parts[:1] + [" " + p for p in parts[1:]]
 
 
+def atoms(unit: str) -> list[str]:
+    """Cut a unit at line breaks and before a last mark after a letter, where no vocabulary merges either."""
+    if DOUBLE_SPACE.search(unit):
+        return [unit]
+    found = []
+    for number, line in enumerate(unit.split("\n")):
+        found += ["\n"] * bool(number)
+        found += [line[:-1], line[-1]] if line[-1:] in MARKS and line[-2:-1].isalpha() else [line]
+    return [a for a in found if a]
+
+
 class UnitCache(dict):
     """Encoded units of one worker process; ``encode`` maps new units to values.
 
