@@ -17,8 +17,8 @@ def test_hourly_count_has_one_exchange_and_no_python(spark, sf_small):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     by_key = [e for e in exchanges if "house_zipcode" in e]
     assert len(by_key) == 1
-    # Any other exchange only spreads an input that arrived in too few splits.
-    assert all("xxhash64(value" in e for e in exchanges if e not in by_key)
+    # Raw lines are never shuffled before they are parsed.
+    assert exchanges == by_key
     assert "HashAggregate" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 

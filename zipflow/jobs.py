@@ -105,7 +105,7 @@ def quarantine_view_events(spark: SparkSession, data_dir: str, strict: bool = Fa
 def zip_value_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw ZIP text of the archive and its normalized form."""
     d = decode(_archive(spark, data_dir))
-    ok = d.where(F.col("_event").isNotNull() & F.col("_event._corrupt_record").isNull())
+    ok = d.where(F.col("_event").isNotNull())
     raw = ok.select(F.explode(F.array(F.col("_event.house.zipcode"),
                                       F.col("_event.user.zipcode"))).alias("raw"))
     return (raw.where(F.col("raw").isNotNull()).distinct()
@@ -115,7 +115,7 @@ def zip_value_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw timestamp text of the archive and the time it parses to."""
     d = decode(_archive(spark, data_dir))
-    ok = d.where(F.col("_event").isNotNull() & F.col("_event._corrupt_record").isNull())
+    ok = d.where(F.col("_event").isNotNull())
     raw = ok.select(F.col("_event.timestamp").alias("raw")).where(F.col("raw").isNotNull())
     return raw.distinct().select("raw", parse_event_time("raw").alias("event_ts"))
 
@@ -541,8 +541,11 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic copy in ``data_dir`` read as a stream of records."""
-    return topic_stream(_utc(spark), data_dir, "parquet", {"pathGlobFilter": "view_topic.parquet"})
+    """The topic copy in ``data_dir``, one file or a folder of part files, read as a stream of records.
+
+    A stream takes a folder or a pattern but no single file; the bracket makes the name a pattern.
+    """
+    return topic_stream(_utc(spark), f"{data_dir}/view_topic.parque[t]")
 
 
 ONCE = {"availableNow": True}
@@ -685,8 +688,9 @@ def live_feed_polling(spark: SparkSession, data_dir: str, polls: int = 3,
     The stream runs with a processing-time trigger; every ``interval`` the
     feed is read from the keyed live view at the newest second seen so far
     (the stream's "now").  Polls before the first micro-batch has landed find
-    no view and are not counted; after ``polls`` served feeds (or
-    ``max_wait_seconds``) the stream finishes its current batch and stops.
+    no view and are not counted; after ``polls`` served feeds the stream
+    finishes its current batch and stops.  Fewer polls than asked for within
+    ``max_wait_seconds`` are an error, never a shorter result.
     Returns each served poll's rows with its number.
     """
     work = new_work_dir(spark, "live-polling")
@@ -697,7 +701,9 @@ def live_feed_polling(spark: SparkSession, data_dir: str, polls: int = 3,
     feeds = []
     deadline = time.monotonic() + max_wait_seconds
     try:
-        while len(feeds) < polls and time.monotonic() < deadline:
+        while len(feeds) < polls:
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"served {len(feeds)} of {polls} polls in {max_wait_seconds} s")
             time.sleep(interval_seconds)
             if q.exception() is not None:
                 raise q.exception()

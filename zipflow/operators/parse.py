@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipflow.functions import normalize_zip, parse_event_time, whole_number
-from zipflow.schemas import CORRUPT_FIELD, WIRE_EVENT_WITH_CORRUPT
+from zipflow.schemas import WIRE_EVENT
 
 REASONS = ("bad_json", "bad_time", "no_house_zip")
 _J = "_event"
+OUTER = "array<struct<timestamp:string,user:string,house:string>>"
+STRICT = {"allowSingleQuotes": "false"}
 
 
 def decode(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -33,11 +35,24 @@ def decode(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -
     a filter on the decoded fields below that generator; with a plain
     projection it would substitute ``from_json`` into the filter and parse
     every line several times (measured about 30 % slower).
+
+    The line is read as the only element of an array, so text after the object
+    makes it invalid; ``user`` and ``house`` are read from their own text, so a
+    wrong type in one of them leaves the rest of the line readable.  ``_event``
+    is null when the line isn't a JSON object.
     """
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    decoded = F.from_json(F.col(value), WIRE_EVENT_WITH_CORRUPT, opts)
     cols = [F.col(c) for c in dict.fromkeys((*keep, value))]
-    return lines.select(F.inline(F.array(F.struct(*cols, decoded.alias(_J)))))
+    outer = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), OUTER, STRICT)
+    split = lines.select(F.inline(F.array(F.struct(*cols, outer.alias("_outer")))))
+    line = F.get("_outer", F.lit(0))
+    user = F.from_json(line["user"], WIRE_EVENT["user"].dataType, STRICT)
+    house = F.from_json(line["house"], WIRE_EVENT["house"].dataType, STRICT)
+    # A ZIP that is itself an object or a list isn't text.
+    text_zip = F.when(~line["house"].rlike(r'"zipcode"\s*:\s*[\[{]'), house["zipcode"])
+    event = F.when((F.size("_outer") == 1) & line.isNotNull(), F.struct(
+        line["timestamp"].alias("timestamp"), user.alias("user"),
+        F.struct(text_zip.alias("zipcode"), house["price"].alias("price")).alias("house")))
+    return split.select(F.inline(F.array(F.struct(*cols, event.alias(_J)))))
 
 
 def reject_reason() -> Column:
@@ -75,7 +90,7 @@ def typed(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) ->
     j = F.col(_J)
     cols = [F.col(c) for c in dict.fromkeys((*keep, value))]
     fields = F.struct(*cols,
-                      (j.isNull() | j[CORRUPT_FIELD].isNotNull()).alias("_bad_json"),
+                      j.isNull().alias("_bad_json"),
                       j["house"]["zipcode"].alias("_raw_house_zip"),
                       *event_columns())
     return d.select(F.inline(F.array(fields)))

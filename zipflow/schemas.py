@@ -2,9 +2,6 @@
 
 from pyspark.sql import types as T
 
-# Field that from_json fills with the raw text when a line is not a JSON object.
-CORRUPT_FIELD = "_corrupt_record"
-
 # One view event on the wire; every leaf is a JSON string.
 WIRE_EVENT = T.StructType([
     T.StructField("timestamp", T.StringType()),
@@ -18,10 +15,6 @@ WIRE_EVENT = T.StructType([
     ])),
 ])
 
-WIRE_EVENT_WITH_CORRUPT = T.StructType(
-    WIRE_EVENT.fields + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
-
 # A record as a Kafka source (or a Parquet copy of a topic) delivers it.
 TOPIC_RECORD = T.StructType([
     T.StructField("offset", T.LongType()),

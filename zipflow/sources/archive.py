@@ -36,33 +36,7 @@ TEXT_LAYOUT = T.StructType([
 
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     """Archive lines stored as a table (Parquet) with an ``archive_hour`` column."""
-    return spread_splits(spark.read.parquet(path))
-
-
-def spread_splits(lines: DataFrame, min_splits: int | None = None) -> DataFrame:
-    """Spread lines over the cluster when the input arrives in too few splits.
-
-    Parsing JSON is the CPU-heavy step.  An input in far fewer splits than the
-    cluster has cores (one large single-row-group Parquet file, a folder of a
-    few big gzip files, which cannot be split) would parse on a handful of
-    cores; a repartition by a hash of the line spreads it.  Only inputs with
-    under a quarter as many splits as cores are spread, so a large input
-    (many splits) is left alone and no big shuffle is added.
-    Filters and column pruning still reach the scan below the repartition.
-    """
-    try:
-        target = min_splits or lines.sparkSession.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) cannot tell; leave the input as is.
-        return lines
-    if splits * 4 > target:
-        return lines
-    if "value" in lines.columns:
-        # Hash partitioning is deterministic, so a retried task rebuilds the
-        # same partition without the sort a round-robin split needs for that.
-        return lines.repartition(target, F.xxhash64("value"))
-    return lines.repartition(target)
+    return spark.read.parquet(path)
 
 
 def read_archive_text(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +45,7 @@ def read_archive_text(spark: SparkSession, root: str) -> DataFrame:
     ``msg_offset`` and ``topic_partition`` are not kept in text files and are null.
     """
     df = spark.read.schema(TEXT_LAYOUT).text(root)
-    return spread_splits(df).select(
+    return df.select(
         F.lit(None).cast("bigint").alias("msg_offset"),
         F.lit(None).cast("int").alias("topic_partition"),
         F.concat_ws("/", F.regexp_replace("dt", "-", "/"), F.col("hr")).alias("archive_hour"),
@@ -98,7 +72,7 @@ def read_archive_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Archive lines written by :func:`write_archive_partitioned` (folder columns dt, hr)."""
     schema = T.StructType(ARCHIVE_LINE.fields + [T.StructField("dt", T.StringType()),
                                                  T.StructField("hr", T.StringType())])
-    return spread_splits(spark.read.schema(schema).parquet(root))
+    return spark.read.schema(schema).parquet(root)
 
 
 def day_hours(day: dt.datetime) -> list[dt.datetime]:
