@@ -4,9 +4,9 @@
    many universal hash functions over it.  Documents with equal sets form a
    class, and only its smallest id goes on.
 2. Bands of minima put similar classes into common buckets.  Each bucket member
-   is first compared with the bucket's smallest id, which is linear in the
-   bucket's size.  The minima estimate the similarity, and the closest partner of
-   each class is confirmed on the full texts.
+   looks up its buckets' smallest ids and takes the one it shares most buckets
+   with, so there is one pair per class.  The minima estimate the similarity, and
+   likely links are confirmed on the full texts.
 3. Components of these links are found.  Buckets that still hold several
    components are searched exhaustively between components, so that no link
    between them is lost; inside a component further links change nothing.
@@ -154,10 +154,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = materialize(members.join(first.drop("n"), "bucket"), "shared-buckets")
 
     least = percent / 100 - 0.12
-    to_first = shared.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    closest = (_estimated(to_first, classes, least).groupBy("b")
-               .agg(F.expr("max_by(a, struct(estimate, -a))").alias("a")))
-    links = materialize(_confirmed(closest, docs, shingle_words, percent), "links")
+    closest = (shared.where("doc_id != first").groupBy(F.col("doc_id").alias("b"), F.col("first").alias("a"))
+               .agg(F.count("*").alias("n")).groupBy("b").agg(F.expr("max_by(a, struct(n, -a))").alias("a")))
+    links = materialize(_confirmed(_estimated(closest, classes, least), docs, shingle_words, percent), "links")
     roots = materialize(connected_components(links), "components")
 
     rest = _confirmed(_estimated(_between_components(shared, roots), classes, least), docs, shingle_words, percent)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 #: Characters that libraries disagree on as white space; texts with them are encoded whole.
 UNSURE = re.compile("[\x1c-\x1f]")
-DOUBLE_SPACE = re.compile(r"\s\s")
-MARKS = frozenset(".,;:!?")
+#: White space other than blanks and line feeds.
+RARE_SPACE = re.compile("[\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 INNER_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -22,20 +23,10 @@ def spaced_units(text: str) -> list[str]:
     """Cut before each single blank between two other characters; every unit but the first keeps its blank."""
     if UNSURE.search(text):
         return [text]
-    parts = INNER_BLANK.split(text) if text[:1].isspace() or text[-1:].isspace() or DOUBLE_SPACE.search(text) \
-        else text.split(" ")
-    return parts[:1] + [" " + p for p in parts[1:]]
-
-
-def atoms(unit: str) -> list[str]:
-    """Cut a unit at line breaks and before a last mark after a letter, where no vocabulary merges either."""
-    if DOUBLE_SPACE.search(unit):
-        return [unit]
-    found = []
-    for number, line in enumerate(unit.split("\n")):
-        found += ["\n"] * bool(number)
-        found += [line[:-1], line[-1]] if line[-1:] in MARKS and line[-2:-1].isalpha() else [line]
-    return [a for a in found if a]
+    runs = (text[:1].isspace() or text[-1:].isspace() or "  " in text or " \n" in text or "\n " in text
+            or RARE_SPACE.search(text))
+    first, *rest = INNER_BLANK.split(text) if runs else text.split(" ")
+    return [first, *map(" ".__add__, rest)]
 
 
 class UnitCache(dict):
@@ -55,7 +46,7 @@ class UnitCache(dict):
         if len(self) > self.limit:
             self.older = dict(self)
             self.clear()
-        new = {u for units in texts for u in units if u not in self}
+        new = set(chain.from_iterable(texts)).difference(self)
         if self.older:
             kept = {u: self.older[u] for u in new if u in self.older}
             self.update(kept)
