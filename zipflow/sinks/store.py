@@ -19,6 +19,8 @@ one writer per view at a time.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +29,15 @@ from pyspark.sql import types as T
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
+
+    Only a session that runs in this one process may leave it unset; it gets a temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="zipflow-")
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     if not spark.sparkContext.getCheckpointDir():
