@@ -8,7 +8,6 @@ from zipflow.functions.times import (
     key_to_epoch_ms,
     parse_event_time,
     period_of,
-    period_start,
     truncate,
 )
 from zipflow.functions.zips import normalize_zip, pad_zip, unbrace, whole_number
@@ -23,7 +22,6 @@ __all__ = [
     "pad_zip",
     "parse_event_time",
     "period_of",
-    "period_start",
     "truncate",
     "unbrace",
     "whole_number",

@@ -18,7 +18,7 @@ EVENT_TIME_FORMAT = "yyyyMMdd-HHmmss"
 
 # Integer key layouts of the exported views, by grain.
 KEY_FORMATS = {"hour": "yyyyMMddHH", "day": "yyyyMMdd", "second": "yyyyMMddHHmmss"}
-GRAINS = ("second", "hour", "day", "month")
+GRAINS = ("second", "minute", "hour", "day", "month")
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def parse_event_time(c: Column | str) -> Column:
 
 
 def truncate(ts: Column | str, grain: str) -> Column:
-    """Start of the second, hour, day or month containing ``ts``."""
+    """Start of the second, minute, hour, day or month containing ``ts``."""
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
     return F.date_trunc(grain, _col(ts))
@@ -126,8 +126,3 @@ def ts_lit(value: str | dt.datetime | dt.date) -> Column:
     time zone never shifts it.
     """
     return F.lit(as_datetime(value).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
-
-
-def period_start(c: Column | str, grain: str) -> Column:
-    """An ISO date or date-time column reduced to the start of its hour or day."""
-    return F.date_trunc(grain, F.to_timestamp(_col(c)))

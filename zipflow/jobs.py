@@ -14,24 +14,27 @@ wall-clock values.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import time
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipflow.functions import normalize_zip, parse_event_time
-from zipflow.functions.times import default_period, period_of, time_prefix
+from zipflow.functions.times import as_datetime, default_period, period_of, time_prefix
 from zipflow.operators import audience, geo, lookups, market, views
 from zipflow.operators.lateness import late_line_counts as _late_line_counts
 from zipflow.operators.parse import decode, in_period_prefilter, parse_events, quarantine_events
 from zipflow.operators.publish import encode_messages, publish, read_published
-from zipflow.plans.maintenance import (ViewSet, backfill_hourly, rebuild, refresh_daily,
-                                       refresh_hourly)
+from zipflow.plans.maintenance import (ViewSet, backfill_hourly, correct_late_hours, rebuild,
+                                       refresh_daily, refresh_hourly)
 from zipflow.sinks.period_files import read_period_files as _read_period_files
 from zipflow.sinks.period_files import write_period_files as _write_period_files
 from zipflow.sinks.store import new_work_dir
-from zipflow.sources.archive import read_archive_table, read_archive_text
+from zipflow.sources.archive import (compacted, read_archive_partitioned, read_archive_table,
+                                     read_archive_text, write_archive_partitioned)
 from zipflow.sources.archive import scan_previous_day as _scan_previous_day
 from zipflow.sources.archive import scan_previous_hour as _scan_previous_hour
 from zipflow.sources.files import read_table
@@ -98,7 +101,7 @@ def quarantine_view_events(spark: SparkSession, data_dir: str, strict: bool = Fa
                                 keep=("msg_offset", "topic_partition", "archive_hour"),
                                 strict=strict)
     vs = ViewSet(spark, new_work_dir(spark, "quarantine"))
-    vs.write_quarantine(rejects)
+    vs.write_quarantine(rejects, _archive(spark, data_dir).select("archive_hour").distinct())
     return vs.read_quarantine().select("msg_offset", "topic_partition", "value", "reason")
 
 
@@ -162,6 +165,16 @@ def stored_hour_keys_to_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.stored_keys_to_epoch(read_table(_utc(spark), data_dir, "zip_hour_views"))
 
 
+def price_band_views_daily(spark: SparkSession, data_dir: str, width: int = 100_000) -> DataFrame:
+    """Views per listing ZIP, day and price band: which price range draws attention where."""
+    return views.count_price_bands(_events(spark, data_dir), width)
+
+
+def zip_views_weekly_growth(spark: SparkSession, data_dir: str, week_day: str = "SAT") -> DataFrame:
+    """Week-over-week change of each listing ZIP's views."""
+    return views.weekly_growth(zip_views_daily(spark, data_dir), week_day)
+
+
 # ---------------------------------------------------------------- lookups
 
 def zip_history_hourly(spark: SparkSession, data_dir: str, zipcode: str = LISTING_ZIP) -> DataFrame:
@@ -404,6 +417,15 @@ def write_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_period_files(spark, out)
 
 
+def home_value_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home values written as one ZIP-sorted TSV per month, then read back; months go by column position."""
+    wide = market.months_by_position(read_table(_utc(spark), data_dir, "price_wide"), ignored=3)
+    _report_rejects(spark, wide, "prices")
+    out = new_work_dir(spark, "home-value-files")
+    _write_period_files(market.unpivot_prices(wide), out)
+    return _read_period_files(spark, out, "DOUBLE")
+
+
 def publish_events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events re-encoded as keyed wire messages, written to a folder and read back."""
     ev = parse_events(_archive(spark, data_dir), keep=("producer_key",))
@@ -426,6 +448,14 @@ def scan_previous_day(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_
         "msg_offset", "topic_partition", "archive_hour", "value")
 
 
+def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive rewritten by event hour, each message once; the new archive read back."""
+    root = new_work_dir(spark, "compacted")
+    write_archive_partitioned(compacted(_archive(spark, data_dir)), root)
+    return read_archive_partitioned(spark, root).select(
+        "topic_partition", "msg_offset", "producer_key", "archive_hour", "value")
+
+
 # ---------------------------------------------------------------- view maintenance
 
 def _view_set(spark: SparkSession, data_dir: str, seed: tuple[str, ...]) -> ViewSet:
@@ -535,6 +565,13 @@ def backfill_hourly_range(spark: SparkSession, data_dir: str, first: str = "2025
     return vs.zip_hourly.read()
 
 
+def late_views_correction(spark: SparkSession, data_dir: str, as_of: str = "2025-03-04 06:00:00") -> DataFrame:
+    """Recount the hours that got late lines the day before; the stored hourly view afterwards."""
+    vs = _view_set(spark, data_dir, ("zip_hour",))
+    correct_late_hours(_archive(spark, data_dir), vs, as_of)
+    return vs.zip_hourly.read()
+
+
 # ---------------------------------------------------------------- streaming
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -594,39 +631,53 @@ def archive_topic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive_text(spark, f"{work}/hourly").select("dt", "hr", "value")
 
 
-def _live_history(spark, data_dir, pair=False, lateness=None) -> DataFrame:
-    work = new_work_dir(spark, "live")
-    sink = live.live_view(spark, f"{work}/view", pair=pair)
-    counts = live.live_counts(live.topic_events(_topic(spark, data_dir)), pair, lateness)
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, unless the session chose a store.
+
+    Live state grows with ZIPs x seconds; RocksDB spills it to local disk and
+    checkpoints it incrementally.  A query's store is fixed when it starts.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     chosen = spark.conf.get(key, None)
-    if pair and not chosen:
-        # Pair state grows with viewer ZIPs x listing ZIPs x seconds: keep it in
-        # RocksDB (spills to local disk, incremental checkpoints).  The store is
-        # fixed in the new checkpoint when the query starts.
+    if not chosen:
         spark.conf.set(key, ROCKSDB)
     try:
-        q = live.write_live_counts(counts, sink, f"{work}/checkpoint", EVERY_5S)
+        yield
     finally:
-        if pair and not chosen:
+        if not chosen:
             spark.conf.unset(key)
+
+
+def _live_history(spark, data_dir, pair=False, lateness=None, grain="second"):
+    """Run the live counts over the whole topic into a fresh keyed view, and return it."""
+    work = new_work_dir(spark, "live")
+    sink = live.live_view(spark, f"{work}/view", pair=pair)
+    counts = live.live_counts(live.topic_events(_topic(spark, data_dir)), pair, lateness, grain)
+    with _state_on_disk(spark):
+        q = live.write_live_counts(counts, sink, f"{work}/checkpoint", EVERY_5S)
     _run_caught_up(q)
-    return live.read_live_view(sink)
+    return sink
 
 
 def zip_views_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming views per house ZIP and event second (no lateness limit)."""
-    return _live_history(spark, data_dir)
+    return live.read_live_view(_live_history(spark, data_dir))
 
 
 def pair_views_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming views per viewer ZIP, listing ZIP and event second."""
-    return _live_history(spark, data_dir, pair=True)
+    return live.read_live_view(_live_history(spark, data_dir, pair=True))
 
 
 def late_event_counts(spark: SparkSession, data_dir: str, lateness_seconds: int = 120) -> DataFrame:
     """Streaming per-second counts that keep events up to 120 s late and drop later ones."""
-    return _live_history(spark, data_dir, lateness=lateness_seconds)
+    return live.read_live_view(_live_history(spark, data_dir, lateness=lateness_seconds))
+
+
+def live_trending_zips(spark: SparkSession, data_dir: str, minutes: int = 5, n: int = 10) -> DataFrame:
+    """The most viewed listing ZIPs of the last five minutes, for each full minute of the topic."""
+    return live.trending(live.read_live_view(_live_history(spark, data_dir, grain="minute")), minutes, n)
 
 
 def live_zip_views_stream(spark: SparkSession, data_dir: str, lateness_seconds: int = 120,
@@ -636,7 +687,8 @@ def live_zip_views_stream(spark: SparkSession, data_dir: str, lateness_seconds:
     sink = live.RetainedLiveView(spark, f"{work}/view", ttl_seconds)
     topic = _topic(spark, data_dir)
     counts = live.live_counts(live.topic_events(topic), False, lateness_seconds)
-    q = live.write_live_counts(counts, sink, f"{work}/checkpoint", EVERY_5S)
+    with _state_on_disk(spark):
+        q = live.write_live_counts(counts, sink, f"{work}/checkpoint", EVERY_5S)
     r = stream_archive.write_rejects(live.topic_rejects(_topic(spark, data_dir)),
                                      f"{work}/rejects", f"{work}/rejects-checkpoint", EVERY_5S)
     _run_caught_up(q)
@@ -647,13 +699,17 @@ def live_zip_views_stream(spark: SparkSession, data_dir: str, lateness_seconds:
 def expire_live_rows(spark: SparkSession, data_dir: str, as_of: str = "2025-03-28 23:30:00",
                      ttl_seconds: int = 120) -> DataFrame:
     """Live per-second counts younger than ttl before as_of (by event time)."""
-    return lookups.expire_live_rows(zip_views_live(spark, data_dir), as_of, ttl_seconds)
+    since = as_datetime(as_of) - dt.timedelta(seconds=ttl_seconds)
+    history = live.read_live_view(_live_history(spark, data_dir), since)
+    return lookups.expire_live_rows(history, as_of, ttl_seconds)
 
 
 def live_feed(spark: SparkSession, data_dir: str, as_of: str = "2025-03-28 23:00:02",
               lookback_seconds: int = 5, n: int = 20) -> DataFrame:
     """Per-second counts of the five seconds before as_of, newest first, at most n."""
-    return lookups.live_feed(zip_views_live(spark, data_dir), as_of, lookback_seconds, n)
+    end = as_datetime(as_of)
+    recent = live.read_live_view(_live_history(spark, data_dir), end - dt.timedelta(seconds=lookback_seconds), end)
+    return lookups.live_feed(recent, as_of, lookback_seconds, n)
 
 
 def latest_live_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -661,23 +717,13 @@ def latest_live_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
     return lookups.latest_rows(zip_views_live(spark, data_dir), n)
 
 
-def _poll_feed(sink, n: int, poll: int, attempts: int = 5):
-    """Read the feed once; a read that races the stream's rewrite of the view is retried."""
-    if not sink.store.exists():
+def _poll_feed(sink, n: int, poll: int) -> DataFrame | None:
+    """Read the feed once; nothing before the first batch has landed."""
+    view = sink.read()
+    newest = view.agg(F.max("bucket_ts")).first()[0]
+    if newest is None:
         return None
-    for attempt in range(attempts):
-        try:
-            view = sink.read()
-            newest = view.agg(F.max("bucket_ts")).first()[0]
-            if newest is None:
-                return None
-            feed = lookups.live_feed(view, newest, 5, n).withColumn("poll", F.lit(poll))
-            return feed.checkpoint(eager=True)
-        except Exception:
-            if attempt == attempts - 1:
-                raise
-            time.sleep(0.5)
-    return None
+    return lookups.live_feed(view, newest, 5, n).withColumn("poll", F.lit(poll)).checkpoint()
 
 
 def live_feed_polling(spark: SparkSession, data_dir: str, polls: int = 3,
@@ -696,8 +742,9 @@ def live_feed_polling(spark: SparkSession, data_dir: str, polls: int = 3,
     work = new_work_dir(spark, "live-polling")
     sink = live.RetainedLiveView(spark, f"{work}/view", 120)
     counts = live.live_counts(live.topic_events(_topic(spark, data_dir)), False, 120)
-    q = live.write_live_counts(counts, sink, f"{work}/checkpoint",
-                               {"processingTime": f"{max(1, int(interval_seconds))} seconds"})
+    with _state_on_disk(spark):
+        q = live.write_live_counts(counts, sink, f"{work}/checkpoint",
+                                   {"processingTime": f"{max(1, int(interval_seconds))} seconds"})
     feeds = []
     deadline = time.monotonic() + max_wait_seconds
     try:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipflow.functions import bucket_key, clock_label, epoch_ms, normalize_zip
@@ -46,9 +46,11 @@ def history_range(view: DataFrame, zipcode: str, span: str = "week") -> DataFram
         raise ValueError(f"span must be one of {sorted(SPANS)}")
     one = view.where(F.col("house_zipcode") == zip_arg(zipcode))
     if SPANS[span] is not None:
-        newest = one.select(F.max("bucket_ts")).scalar()
+        # One ZIP has at most one row per hour, so its whole series fits one window.
+        newest = F.max("bucket_ts").over(Window.partitionBy("house_zipcode"))
         secs = int(SPANS[span].total_seconds())
-        one = one.where(F.col("bucket_ts") >= newest - F.make_dt_interval(secs=F.lit(secs)))
+        one = one.withColumn("newest", newest).where(
+            F.col("bucket_ts") >= F.col("newest") - F.make_dt_interval(secs=F.lit(secs)))
     return one.select(epoch_ms("bucket_ts").alias("epoch_ms"), "views").orderBy("epoch_ms")
 
 

@@ -30,6 +30,21 @@ def month_columns(wide: DataFrame) -> list[str]:
     return cols
 
 
+def months_by_position(wide: DataFrame, ignored: int, first: tuple[int, int] = (2018, 3)) -> DataFrame:
+    """A wide table with any headers, renamed to the names used here.
+
+    The first column is the ZIP, the next ``ignored`` ones are dropped, and every
+    further one is a month, counted from ``first``.
+    """
+    n = len(wide.columns) - 1 - ignored
+    if n < 1:
+        raise ValueError("wide market table has no month columns")
+    start = first[0] * 12 + first[1] - 1
+    months = [f"m{m // 12:04d}_{m % 12 + 1:02d}" for m in range(start, start + n)]
+    dropped = [f"ignored_{i}" for i in range(ignored)]
+    return wide.toDF("zipcode", *dropped, *months).drop(*dropped)
+
+
 def base_month(wide: DataFrame) -> tuple[int, int]:
     """(year, month) of period 0."""
     m = MONTH_COLUMN.match(month_columns(wide)[0])
@@ -92,9 +107,10 @@ def zip_universe(wide: DataFrame) -> DataFrame:
     return kept_rows(wide).select("zipcode").distinct().orderBy("zipcode")
 
 
-def parse_period_lines(lines: DataFrame) -> DataFrame:
-    """Per-period sales lines (file_name, line) -> zipcode, period, value.
+def parse_period_lines(lines: DataFrame, number: str = "bigint") -> DataFrame:
+    """Per-period file lines (file_name, line) -> zipcode, period, value.
 
+    ``number`` is the type of the values: whole for sales, ``double`` for home values.
     period is the number before ``.txt`` in the file name; trailing carriage
     returns are removed, empty lines skipped, and the line split at the tab.
     """
@@ -103,7 +119,7 @@ def parse_period_lines(lines: DataFrame) -> DataFrame:
     return (lines.where(text != "")
             .select(pad_zip(parts[0]).alias("zipcode"),
                     F.regexp_extract("file_name", r"(\d+)\.txt$", 1).cast("int").alias("period"),
-                    F.trim(parts[1]).try_cast("bigint").alias("value")))
+                    F.trim(parts[1]).try_cast(number).alias("value")))
 
 
 def distribution(weights: DataFrame) -> DataFrame:
@@ -164,14 +180,25 @@ def weighted_sample(dist: DataFrame, period: int, n: int, seed: int) -> DataFram
             .select("draw_id", "zipcode"))
 
 
-def attach_home_value(events: DataFrame, price_wide: DataFrame) -> DataFrame:
-    """Each event with the home value of its listing ZIP in the event's month (or null)."""
+def attach_home_value(events: DataFrame, price_wide: DataFrame, most_broadcast: int = 5_000_000,
+                      salts: int = 64) -> DataFrame:
+    """Each event with the home value of its listing ZIP in the event's month (or null).
+
+    The price cells are counted first and broadcast only up to ``most_broadcast``
+    of them.  A larger price table is joined by a shuffle, in which every ZIP's
+    events are spread over ``salts`` groups, so a busy ZIP never fills one task.
+    """
     base = base_month(price_wide)
     prices = unpivot_prices(price_wide).select(
         F.col("zipcode").alias("house_zipcode"), "period", F.col("value").alias("home_value"))
-    return (events.withColumn("period", period_of_month(F.col("event_ts"), base))
-            .join(prices, ["house_zipcode", "period"], "left")
-            .select("event_ts", "house_zipcode", "user_zipcode", "home_value"))
+    dated = events.withColumn("period", period_of_month(F.col("event_ts"), base))
+    if price_wide.count() * len(month_columns(price_wide)) <= most_broadcast:
+        joined = dated.join(F.broadcast(prices), ["house_zipcode", "period"], "left")
+    else:
+        salted = dated.withColumn("salt", F.pmod(F.xxhash64("event_ts", "user_id"), F.lit(salts)))
+        copies = prices.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+        joined = salted.join(copies.hint("merge"), ["house_zipcode", "period", "salt"], "left")
+    return joined.select("event_ts", "house_zipcode", "user_zipcode", "home_value")
 
 
 def monthly_views_with_market(monthly_views: DataFrame, sales_wide: DataFrame,

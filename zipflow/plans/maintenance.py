@@ -3,10 +3,10 @@
 Every job reads archive lines once.  One pass decodes each line and, in the
 same aggregation, counts valid lines per (viewer ZIP, listing ZIP, bucket)
 and groups rejected lines by identity.  That result is far smaller than the
-input; it is written once as a Parquet table in the shared checkpoint
-folder, and both the views and the quarantine are taken from it, so the
-JSON is never parsed twice.  The coarser views are
-aggregates of the finest one, not new scans.
+input; it is checkpointed once in the shared checkpoint folder, and both the
+views and the quarantine are taken from it, so the JSON is never parsed
+twice.  Lines are counted at the finest grain that the requested views need;
+coarser views are aggregates of it, not new scans.
 
 A refresh counts only lines whose event time falls in the period it
 refreshes and that were archived in that period's folders; valid lines of
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from zipflow.functions import truncate
 from zipflow.functions.times import archive_folder, as_datetime, period_of, previous_period, ts_lit
-from zipflow.operators.parse import classify
-from zipflow.operators.views import drop_user, export_pair_view, export_zip_view, roll_up
+from zipflow.operators.parse import classify, parse_events
+from zipflow.operators.views import count_zip_views, drop_user, export_pair_view, export_zip_view, roll_up
 from zipflow.schemas import PAIR_EXPORT, QUARANTINE, ZIP_EXPORT
-from zipflow.sinks.store import KeyedView, materialize, path_exists
+from zipflow.sinks.store import KeyedView, path_exists, scratch_root
 from zipflow.sources.archive import day_hours, scan_hours
 
 class ViewSet:
@@ -37,25 +37,28 @@ class ViewSet:
         self.spark, self.root = spark, root.rstrip("/")
         zk = ["house_zipcode", "date"]
         pk = ["user_zipcode", "date", "house_zipcode"]
-        # Hourly views are stored one folder per day (yyyyMMdd from the hour key).
+        # The hourly ZIP view is small: one folder per day (yyyyMMdd from the hour key).
         by_day_of_hour = ("day", F.floor(F.col("date") / 100))
+        # Pairs are many: one folder per hour, so that a refresh rewrites no other hour.
+        by_hour = ("hour", F.col("date"))
         by_day = ("day", F.col("date"))
         self.zip_hourly = KeyedView(spark, f"{self.root}/zip_hourly", ZIP_EXPORT, zk, by_day_of_hour)
         self.zip_daily = KeyedView(spark, f"{self.root}/zip_daily", ZIP_EXPORT, zk, by_day)
-        self.pair_hourly = KeyedView(spark, f"{self.root}/pair_hourly", PAIR_EXPORT, pk, by_day_of_hour)
+        self.pair_hourly = KeyedView(spark, f"{self.root}/pair_hourly", PAIR_EXPORT, pk, by_hour)
         self.pair_daily = KeyedView(spark, f"{self.root}/pair_daily", PAIR_EXPORT, pk, by_day)
         by_archive_day = ("day", F.regexp_replace(F.substring("archive_hour", 1, 10), "/", ""))
         self.quarantine = KeyedView(spark, f"{self.root}/quarantine", QUARANTINE, ["archive_hour"],
-                                    by_archive_day, unique_keys=False)
+                                    by_archive_day, spread_by=("topic_partition", "msg_offset", "value"))
 
     def period_views(self, name: str, period, grain: str) -> DataFrame:
         """One period of a stored view in lookup form (``bucket_ts``, ``views``).
 
-        Reads only the day folder holding the period, so a lookup on the
+        Reads only the folder holding the period, so a lookup on the
         stored views costs one partition, not the history.
         """
         start = period_of(period, grain)
-        stored = self.view(name).read_partitions([int(start.strftime("%Y%m%d"))])
+        folder = "%Y%m%d%H" if name == "pair_hour" else "%Y%m%d"
+        stored = self.view(name).read_partitions([int(start.strftime(folder))])
         fmt, key = ("yyyyMMddHH", "%Y%m%d%H") if grain == "hour" else ("yyyyMMdd", "%Y%m%d")
         rows = stored.where(F.col("date") == int(start.strftime(key)))
         keys = [c for c in ("user_zipcode", "house_zipcode") if c in rows.columns]
@@ -66,29 +69,34 @@ class ViewSet:
         return {"zip_hour": self.zip_hourly, "zip_day": self.zip_daily,
                 "pair_hour": self.pair_hourly, "pair_day": self.pair_daily}[name]
 
-    def write_quarantine(self, rejects: DataFrame) -> None:
-        """Replace the quarantined lines of every archive hour present in ``rejects``.
+    def write_quarantine(self, rejects: DataFrame, hours: DataFrame) -> None:
+        """Replace the quarantined lines of every archive hour in ``hours`` (``archive_hour``).
 
         Keyed by archive hour and stored one folder per archive day, so a rerun
-        over the same folders gives the same quarantine.
+        over the same folders gives the same quarantine.  Each hour also gets a
+        row without a reason, which says that it was read: an hour whose lines
+        are all valid now loses the rejects it had before.
         """
-        self.quarantine.upsert(rejects.select(*QUARANTINE.fieldNames()))
+        read = hours.select(*[F.col(f.name) if f.name == "archive_hour" else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in QUARANTINE])
+        self.quarantine.upsert(rejects.select(*QUARANTINE.fieldNames()).unionByName(read))
 
     def read_quarantine(self) -> DataFrame:
-        return self.quarantine.read()
+        return self.quarantine.read().where(F.col("reason").isNotNull())
 
 
 @dataclass
 class Pass:
     """Result of one pass over archive lines."""
 
-    pairs: DataFrame    # user_zipcode, house_zipcode, bucket_ts, views
+    counts: DataFrame   # [user_zipcode,] house_zipcode, bucket_ts, views
     rejects: DataFrame  # msg_offset, topic_partition, archive_hour, value, reason
 
 
-def count_and_quarantine(lines: DataFrame, grain: str, same_folder: bool) -> Pass:
-    """Count valid lines per pair and bucket, and collect rejects, in one pass.
+def count_and_quarantine(lines: DataFrame, grain: str, same_folder: bool, by_viewer: bool = True) -> Pass:
+    """Count valid lines per listing ZIP and bucket, and collect rejects, in one pass.
 
+    ``by_viewer`` also tells viewer ZIPs apart, which pair views need.
     ``same_folder`` keeps only valid lines archived in their event hour's
     folder, as a period refresh must.
     """
@@ -99,7 +107,7 @@ def count_and_quarantine(lines: DataFrame, grain: str, same_folder: bool) -> Pas
     bad = F.col("reason").isNotNull()
     keyed = c.where(ok | bad).select(
         "reason",
-        F.when(ok, F.col("user_zipcode")).alias("user_zipcode"),
+        *([F.when(ok, F.col("user_zipcode")).alias("user_zipcode")] if by_viewer else []),
         F.when(ok, F.col("house_zipcode")).alias("house_zipcode"),
         F.when(ok, truncate("event_ts", grain)).alias("bucket_ts"),
         F.when(bad, F.col("msg_offset")).alias("msg_offset"),
@@ -109,14 +117,23 @@ def count_and_quarantine(lines: DataFrame, grain: str, same_folder: bool) -> Pas
         # Copies of one rejected line are grouped per input split, so the
         # re-expansion below never lists more rows than one split held.
         F.when(bad, F.spark_partition_id()).alias("_split"))
-    agg = materialize(keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n")), "archive-pass")
-    pairs = agg.where(F.col("reason").isNull()).select(
-        "user_zipcode", "house_zipcode", "bucket_ts", F.col("n").alias("views"))
+    scratch_root(lines.sparkSession)
+    agg = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    counts = agg.where(F.col("reason").isNull()).select(
+        *(["user_zipcode"] if by_viewer else []), "house_zipcode", "bucket_ts", F.col("n").alias("views"))
     rejects = (agg.where(F.col("reason").isNotNull())
                .select("msg_offset", "topic_partition", "archive_hour", "value", "reason",
                        F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("_copy"))
                .drop("_copy"))
-    return Pass(pairs, rejects)
+    return Pass(counts, rejects)
+
+
+def _needs_viewers(targets) -> bool:
+    return any(t.startswith("pair") for t in targets)
+
+
+def _folders(views: ViewSet, hours: list[dt.datetime]) -> DataFrame:
+    return views.spark.createDataFrame([(archive_folder(h),) for h in hours], "archive_hour string")
 
 
 def _fail_on_rejects(p: Pass, strict: bool) -> None:
@@ -129,13 +146,13 @@ def _fail_on_rejects(p: Pass, strict: bool) -> None:
 def refresh_hours(archive: DataFrame, views: ViewSet, hours: list[dt.datetime],
                   targets=("zip_hour", "pair_hour"), strict: bool = False) -> None:
     """Refresh the hourly views for the given hours from their own folders."""
-    p = count_and_quarantine(scan_hours(archive, hours), "hour", same_folder=True)
+    p = count_and_quarantine(scan_hours(archive, hours), "hour", True, _needs_viewers(targets))
     _fail_on_rejects(p, strict)
-    views.write_quarantine(p.rejects)
+    views.write_quarantine(p.rejects, _folders(views, hours))
     if "pair_hour" in targets:
-        views.pair_hourly.upsert(export_pair_view(p.pairs, "hour"))
+        views.pair_hourly.upsert(export_pair_view(p.counts, "hour"))
     if "zip_hour" in targets:
-        views.zip_hourly.upsert(export_zip_view(drop_user(p.pairs), "hour"))
+        views.zip_hourly.upsert(export_zip_view(drop_user(p.counts), "hour"))
 
 
 def refresh_hourly(archive: DataFrame, views: ViewSet, as_of,
@@ -151,14 +168,14 @@ def refresh_daily(archive: DataFrame, views: ViewSet, as_of,
     """Refresh the calendar day before ``as_of``'s day from its 24 folders; returns the day."""
     day = previous_period(as_of, "day")
     lines = scan_hours(archive, day_hours(day))
-    p = count_and_quarantine(lines, "day", same_folder=False)
+    p = count_and_quarantine(lines, "day", False, _needs_viewers(targets))
     _fail_on_rejects(p, strict)
-    views.write_quarantine(p.rejects)
-    pair_day = p.pairs.where(F.col("bucket_ts") == ts_lit(day))
+    views.write_quarantine(p.rejects, _folders(views, day_hours(day)))
+    counts = p.counts.where(F.col("bucket_ts") == ts_lit(day))
     if "pair_day" in targets:
-        views.pair_daily.upsert(export_pair_view(pair_day, "day"))
+        views.pair_daily.upsert(export_pair_view(counts, "day"))
     if "zip_day" in targets:
-        views.zip_daily.upsert(export_zip_view(drop_user(pair_day), "day"))
+        views.zip_daily.upsert(export_zip_view(drop_user(counts), "day"))
     return day
 
 
@@ -166,22 +183,40 @@ def rebuild(archive: DataFrame, views: ViewSet,
             targets=("zip_hour", "zip_day", "pair_hour", "pair_day"), strict: bool = False) -> None:
     """Recompute the views from every archive line, whatever its folder.
 
-    The pair-hour counts are computed once; the other three views are sums
-    of them.  Stored keys the archive lacks stay.
+    Lines are counted once, at the finest grain that ``targets`` need; all
+    views are sums of these counts.  Stored keys the archive lacks stay.
     """
-    p = count_and_quarantine(archive, "hour", same_folder=False)
+    grain = "hour" if any(t.endswith("hour") for t in targets) else "day"
+    p = count_and_quarantine(archive, grain, False, _needs_viewers(targets))
     _fail_on_rejects(p, strict)
-    views.write_quarantine(p.rejects)
-    pair_hour = p.pairs
-    pair_day = roll_up(pair_hour, "day")
+    views.write_quarantine(p.rejects, archive.select("archive_hour").distinct())
+    by_day = roll_up(p.counts, "day") if grain == "hour" else p.counts
     if "pair_hour" in targets:
-        views.pair_hourly.upsert(export_pair_view(pair_hour, "hour"))
+        views.pair_hourly.upsert(export_pair_view(p.counts, "hour"))
     if "pair_day" in targets:
-        views.pair_daily.upsert(export_pair_view(pair_day, "day"))
+        views.pair_daily.upsert(export_pair_view(by_day, "day"))
     if "zip_hour" in targets:
-        views.zip_hourly.upsert(export_zip_view(drop_user(pair_hour), "hour"))
+        views.zip_hourly.upsert(export_zip_view(drop_user(p.counts), "hour"))
     if "zip_day" in targets:
-        views.zip_daily.upsert(export_zip_view(drop_user(pair_day), "day"))
+        views.zip_daily.upsert(export_zip_view(drop_user(by_day), "day"))
+
+
+def correct_late_hours(archive: DataFrame, views: ViewSet, as_of) -> None:
+    """Recount the hours whose lines arrived in another hour's folder the day before ``as_of``.
+
+    A refresh counts an hour from its own folder and so misses what arrives
+    later.  Each hour that got such lines is counted anew from every folder
+    before ``as_of`` and written by key into the hourly ZIP view.
+    """
+    now = period_of(as_of, "hour")
+    event_hour = truncate("event_ts", "hour")
+    arrived = parse_events(scan_hours(archive, day_hours(previous_period(as_of, "day"))), keep=("archive_hour",))
+    affected = arrived.where((F.date_format("event_ts", "yyyy/MM/dd/HH") != F.col("archive_hour"))
+                             & (F.col("event_ts") < ts_lit(now))).select(event_hour.alias("bucket_ts")).distinct()
+    lines = archive.where(F.col("archive_hour") < archive_folder(now))
+    counts = count_zip_views(parse_events(lines), "hour").join(affected, "bucket_ts", "left_semi")
+    scratch_root(views.spark)
+    views.zip_hourly.upsert(export_zip_view(counts, "hour").checkpoint())
 
 
 def hour_range(first, last) -> list[dt.datetime]:

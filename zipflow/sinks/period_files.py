@@ -1,4 +1,4 @@
-"""Per-period sales files: one ZIP-sorted, tab-separated file per period."""
+"""Per-period market files: one ZIP-sorted, tab-separated file per period."""
 
 from __future__ import annotations
 
@@ -17,8 +17,8 @@ def write_period_files(market: DataFrame, path: str) -> None:
      .partitionBy("period").csv(path))
 
 
-def read_period_files(spark: SparkSession, path: str) -> DataFrame:
+def read_period_files(spark: SparkSession, path: str, number: str = "BIGINT") -> DataFrame:
     """Files written by :func:`write_period_files`, back as zipcode, period, value."""
-    return (spark.read.schema("zipcode STRING, value BIGINT, period INT")
+    return (spark.read.schema(f"zipcode STRING, value {number}, period INT")
             .option("sep", "\t").option("header", False).csv(path)
             .select("zipcode", "period", "value"))

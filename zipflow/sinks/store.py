@@ -67,6 +67,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none when there is no such path."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return sorted(f.getPath().getName() for f in found if f.isDirectory())
+
+
+class VersionedTable:
+    """A small table replaced as a whole while others read it.
+
+    Each version is written to a folder of its own, and readers take the newest
+    complete one, so they never see a half-written table.  The last ``keep``
+    versions stay for readers still at work; older ones written by this object
+    are removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keep: int = 5):
+        self.spark, self.path, self.schema, self.keep = spark, path, schema, keep
+        self.written: list[str] = []
+
+    def read(self) -> DataFrame:
+        for name in reversed(subfolders(self.spark, self.path)):
+            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
+        return self.spark.createDataFrame([], self.schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        last = max([int(n) for n in subfolders(self.spark, self.path)], default=0)
+        path = f"{self.path}/{last + 1:012d}"
+        rows.write.parquet(path)
+        self.written.append(path)
+        while len(self.written) > self.keep:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+
 class KeyedView:
     """A Parquet view with a key, stored partitioned by a column derived from the key.
 
@@ -74,13 +112,15 @@ class KeyedView:
     from its key columns (for example the day of an hour key).  It is added
     when writing and dropped when reading.  Coarser partitions mean fewer,
     larger files; a refresh rewrites only the partitions it touches.
+    ``spread_by`` names columns that tell apart the rows of a key that repeats,
+    so that one busy key can be written by several tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: list[str], partition: tuple[str, Column], unique_keys: bool = True):
+                 keys: list[str], partition: tuple[str, Column], spread_by: tuple[str, ...] = ()):
         self.spark, self.path, self.schema = spark, path, schema
         self.keys = list(keys)
-        self.unique_keys = unique_keys
+        self.spread_by = spread_by
         self.partition_col, self.partition_expr = partition
         self.max_records_per_file = 5_000_000
 
@@ -104,20 +144,22 @@ class KeyedView:
         df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         return df.where(F.col(self.partition_col).isin(values)).select(*self.schema.fieldNames())
 
+    def read_range(self, first: int, last: int) -> DataFrame:
+        """Only the rows stored in partitions from ``first`` to ``last``, both included."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return df.where(F.col(self.partition_col).between(first, last)).select(*self.schema.fieldNames())
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
 
     def _write(self, df: DataFrame) -> None:
         # Range partitioning on (partition, key): a day's rows are spread over
         # as many tasks as its size needs, each writing few files, sorted by key.
-        # When a key repeats (a quarantine keyed by folder), a row id breaks the
-        # tie so that one busy key can still be split over tasks.
-        order = [self.partition_col, *self.keys]
+        # The order depends on stored values alone, so a retried task writes the same rows.
         out = df.withColumn(self.partition_col, self.partition_expr.cast("bigint"))
-        if not self.unique_keys:
-            out = out.withColumn("_row", F.monotonically_increasing_id())
-            order.append("_row")
-        (out.repartitionByRange(*order)
+        (out.repartitionByRange(self.partition_col, *self.keys, *self.spread_by)
          .select(*self.schema.fieldNames(), self.partition_col)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
@@ -131,11 +173,6 @@ class KeyedView:
             self._write(self._conform(rows))
         return self
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Rewrite exactly the partitions present in ``rows`` with ``rows``."""
-        scratch_root(self.spark)
-        self._write(self._conform(rows).checkpoint(eager=True))
-
     def upsert(self, new_rows: DataFrame) -> None:
         """Replace rows with the same key, add new keys, keep everything else.
 

@@ -1,6 +1,6 @@
 """The event archive: raw view lines landed in hourly folders.
 
-Three layouts are supported and give the same line DataFrame
+Four layouts are supported and give the same line DataFrame
 (``msg_offset, topic_partition, archive_hour, value``):
 
 * a table with an ``archive_hour`` column (``yyyy/MM/dd/HH``), for example
@@ -11,7 +11,9 @@ Three layouts are supported and give the same line DataFrame
   where period scans are partition filters;
 * gzip text files under ``dt=yyyy-MM-dd/hr=HH`` folders, as
   :func:`zipflow.streaming.archive.archive_topic` writes them; period scans
-  become partition filters and read no other folder.
+  become partition filters and read no other folder;
+* gzip text files in bare ``yyyy/MM/dd/HH`` folders, which
+  :func:`import_hour_folders` loads into the Parquet layout.
 
 A scan of an hour with no lines gives no rows, never an error.
 """
@@ -24,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zipflow.functions.times import archive_folder, previous_period
+from zipflow.functions.times import archive_folder, parse_event_time, previous_period
+from zipflow.operators.parse import decode
 from zipflow.schemas import ARCHIVE_LINE
+from zipflow.sinks.store import path_exists
 
 TEXT_LAYOUT = T.StructType([
     T.StructField("value", T.StringType()),
@@ -75,6 +79,53 @@ def read_archive_partitioned(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
+def read_hour_folders(spark: SparkSession, root: str, hours: list[dt.datetime] | None = None) -> DataFrame:
+    """``archive_hour, value`` of text files in bare ``yyyy/MM/dd/HH`` folders, all or those of ``hours``.
+
+    Hours without a folder give no rows.
+    """
+    if hours is None:
+        paths = [f"{root}/*/*/*/*"] if path_exists(spark, root) else []
+    else:
+        paths = [p for h in hours if path_exists(spark, p := f"{root}/{archive_folder(h)}")]
+    if not paths:
+        return spark.createDataFrame([], "archive_hour string, value string")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}/\d\d/\d\d/\d\d)/[^/]+$", 1)
+    return spark.read.option("lineSep", "\n").text(paths).select(folder.alias("archive_hour"), "value")
+
+
+def import_hour_folders(spark: SparkSession, source: str, root: str, hours: list[dt.datetime] | None = None) -> None:
+    """Load bare hour folders into the archive at ``root``, which :func:`read_archive_partitioned` reads.
+
+    Every loaded hour replaces what the archive held of it, so loading it again
+    adds nothing.  A source file belongs to one hour, so nothing is shuffled.
+    """
+    lines = read_hour_folders(spark, source, hours)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in ARCHIVE_LINE if f.name not in lines.columns]
+    (lines.select("*", *missing)
+     .withColumn("dt", F.regexp_replace(F.substring("archive_hour", 1, 10), "/", "-"))
+     .withColumn("hr", F.substring("archive_hour", 12, 2))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt", "hr").parquet(root))
+
+
+def compacted(archive: DataFrame) -> DataFrame:
+    """Each message once, filed under the hour of its event time.
+
+    Rows equal in partition and offset are deliveries of one message; rows that
+    lack either can't be told to be copies and all stay.  A message without a
+    real event time keeps its (first) archive hour.
+    """
+    fields = ("archive_hour", "producer_key", "value")
+    place = ("topic_partition", "msg_offset")
+    known = F.col("topic_partition").isNotNull() & F.col("msg_offset").isNotNull()
+    once = archive.where(known).groupBy(*place).agg(F.min(F.struct(*fields)).alias("m")).select(*place, "m.*")
+    rows = once.unionByName(archive.where(~known).select(*place, *fields))
+    lines = decode(rows, keep=(*place, "producer_key", "archive_hour"))
+    hour = F.date_format(parse_event_time(F.col("_event.timestamp")), "yyyy/MM/dd/HH")
+    return lines.select(*place, "producer_key", F.coalesce(hour, "archive_hour").alias("archive_hour"), "value")
+
+
 def day_hours(day: dt.datetime) -> list[dt.datetime]:
     """The 24 hours of a calendar day."""
     start = day.replace(hour=0, minute=0, second=0, microsecond=0)

@@ -20,18 +20,25 @@ _J = "_event"
 
 
 def archive_folders(records: DataFrame) -> DataFrame:
-    """value (text) with dt and hr of its event hour, or of its receive hour."""
-    lines = records.select(F.col("value").cast("string").alias("value"),
+    """value (text) and offset with dt and hr of its event hour, or of its receive hour."""
+    lines = records.select(F.col("value").cast("string").alias("value"), "offset",
                            F.col("timestamp").alias("received"))
-    d = decode(lines, keep=("received",))
+    d = decode(lines, keep=("received", "offset"))
     when = F.coalesce(parse_event_time(F.col(_J)["timestamp"]), F.col("received"))
-    return d.select("value", F.date_format(when, "yyyy-MM-dd").alias("dt"),
+    return d.select("value", "offset", F.date_format(when, "yyyy-MM-dd").alias("dt"),
                     F.date_format(when, "HH").alias("hr"))
 
 
-def archive_topic(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
-    """Start the stream that lands records as gzip text partitioned by dt and hr."""
-    return (archive_folders(records).writeStream.format("text")
+def archive_topic(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                  files_per_hour: int = 8):
+    """Start the stream that lands records as gzip text partitioned by dt and hr.
+
+    Rows are grouped by folder before the write, so each micro-batch adds at most
+    ``files_per_hour`` files to a folder, however many tasks read the topic.
+    """
+    rows = archive_folders(records)
+    grouped = rows.repartition("dt", "hr", F.pmod("offset", F.lit(files_per_hour))).select("value", "dt", "hr")
+    return (grouped.writeStream.format("text")
             .option("compression", "gzip")
             .option("checkpointLocation", checkpoint)
             .partitionBy("dt", "hr")

@@ -9,22 +9,23 @@ the state grows with the number of keys.
 
 Totals are emitted in update mode and written by key through
 ``foreachBatch``: a replayed batch rewrites the same totals, so the sink is
-idempotent.  The retained live view is small (keys x retention) and lives
-in one partition that every batch rewrites without expired rows.
+idempotent.  The history has one folder per minute, so a batch rewrites
+only the last minutes and a feed reads only those it shows.  The retained live
+view is small (keys x retention); every batch writes a new version of it
+without expired rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zipflow.functions import truncate
-from zipflow.functions.times import as_datetime, ts_lit
 from zipflow.operators.parse import classify, parse_events
-from zipflow.sinks.store import KeyedView
+from zipflow.sinks.store import KeyedView, VersionedTable
 from zipflow.sources.topic import record_lines
 
 ZIP_LIVE = T.StructType([
@@ -35,11 +36,12 @@ ZIP_LIVE = T.StructType([
 
 PAIR_LIVE = T.StructType([T.StructField("user_zipcode", T.StringType())] + ZIP_LIVE.fields)
 
+MINUTE = "%Y%m%d%H%M"
 
 
-def _by_hour() -> tuple[str, F.Column]:
-    """Live history is stored one folder per hour of event time."""
-    return ("hour", F.date_format("bucket_ts", "yyyyMMddHH"))
+def _by_minute() -> tuple[str, F.Column]:
+    """Live history is stored one folder per minute of event time."""
+    return ("minute", F.date_format("bucket_ts", "yyyyMMddHHmm"))
 
 
 def topic_events(records: DataFrame) -> DataFrame:
@@ -54,9 +56,10 @@ def topic_rejects(records: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
-def live_counts(events: DataFrame, pair: bool = False, lateness_seconds: int | None = None) -> DataFrame:
-    """Running views per house ZIP (and viewer ZIP when ``pair``) and event second."""
-    e = events.withColumn("bucket_ts", truncate("event_ts", "second"))
+def live_counts(events: DataFrame, pair: bool = False, lateness_seconds: int | None = None,
+                grain: str = "second") -> DataFrame:
+    """Running views per house ZIP (and viewer ZIP when ``pair``) and event second (or minute)."""
+    e = events.withColumn("bucket_ts", truncate("event_ts", grain))
     if lateness_seconds is not None:
         e = e.withWatermark("bucket_ts", f"{int(lateness_seconds)} seconds")
     keys = (["user_zipcode"] if pair else []) + ["house_zipcode", "bucket_ts"]
@@ -64,26 +67,44 @@ def live_counts(events: DataFrame, pair: bool = False, lateness_seconds: int | N
 
 
 def live_view(spark: SparkSession, path: str, pair: bool = False) -> KeyedView:
-    """Keyed store of live counts, partitioned by hour so upserts touch recent files only."""
+    """Keyed store of live counts, partitioned by minute so upserts touch recent files only."""
     keys = (["user_zipcode"] if pair else []) + ["house_zipcode", "bucket_ts"]
-    return KeyedView(spark, path, PAIR_LIVE if pair else ZIP_LIVE, keys, _by_hour())
+    return KeyedView(spark, path, PAIR_LIVE if pair else ZIP_LIVE, keys, _by_minute())
 
 
-def read_live_view(view: KeyedView) -> DataFrame:
-    return view.read()
+def read_live_view(view: KeyedView, since: dt.datetime | None = None,
+                   until: dt.datetime | None = None) -> DataFrame:
+    """The live history; with bounds, only the folders of the minutes between them are read."""
+    if since is None and until is None:
+        return view.read()
+    first, last = since or dt.datetime(1, 1, 1), until or dt.datetime(9999, 12, 31, 23, 59)
+    return view.read_range(int(first.strftime(MINUTE)), int(last.strftime(MINUTE)))
+
+
+def trending(per_minute: DataFrame, minutes: int = 5, n: int = 10) -> DataFrame:
+    """The ``n`` most viewed ZIPs of the last ``minutes`` before each full minute.
+
+    Each minute's count is added to the windows that hold it, so the windows
+    cost ``minutes`` rows per ZIP and minute, not per event.
+    """
+    ends = F.transform(F.sequence(F.lit(1), F.lit(minutes)), lambda m: F.col("bucket_ts") + F.make_dt_interval(mins=m))
+    windows = (per_minute.select("house_zipcode", "views", F.explode(ends).alias("window_end"))
+               .groupBy("window_end", "house_zipcode").agg(F.sum("views").alias("views")))
+    order = Window.partitionBy("window_end").orderBy(F.desc("views"), "house_zipcode")
+    return (windows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("window_end", "rank", "house_zipcode", "views"))
 
 
 class RetainedLiveView:
-    """The live view the feed reads: one partition, rewritten each batch, rows
-    older than ``ttl`` before the newest second are dropped.
+    """The live view the feed reads: replaced each batch, rows older than ``ttl``
+    before the newest second are dropped.
 
     Its size is bounded by keys x retention, so rewriting it is cheap.
     """
 
     def __init__(self, spark: SparkSession, path: str, ttl_seconds: int = 120):
         self.ttl = ttl_seconds
-        self.store = KeyedView(spark, path, ZIP_LIVE, ["house_zipcode", "bucket_ts"],
-                               ("slot", F.lit(0)))
+        self.store = VersionedTable(spark, path, ZIP_LIVE)
 
     def apply(self, updates: DataFrame) -> None:
         """Replace counts by key, then drop rows at or before newest - ttl."""
@@ -94,7 +115,7 @@ class RetainedLiveView:
         # The newest second is a scalar subquery: computed once, no join.
         newest = merged.select(F.max("bucket_ts")).scalar()
         ttl = F.make_dt_interval(secs=F.lit(self.ttl))
-        self.store.replace_partitions(merged.where(F.col("bucket_ts") > newest - ttl))
+        self.store.replace(merged.where(F.col("bucket_ts") > newest - ttl))
 
     def read(self) -> DataFrame:
         return self.store.read()
@@ -135,9 +156,3 @@ def write_live_counts(counts: DataFrame, sink, checkpoint: str, trigger: dict |
                       query_name: str | None = None):
     """Start the update-mode stream of running counts (:func:`live_counts`) into a keyed sink."""
     return stream_upsert(counts, sink, checkpoint, trigger, query_name)
-
-
-def expire_rows(view: DataFrame, as_of, ttl_seconds: int = 120) -> DataFrame:
-    """Rows whose event second is strictly after ``as_of - ttl`` (age by event time)."""
-    cutoff = as_datetime(as_of) - dt.timedelta(seconds=ttl_seconds)
-    return view.where(F.col("bucket_ts") > ts_lit(cutoff))
