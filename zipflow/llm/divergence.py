@@ -121,8 +121,6 @@ def judge(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str =
                        _code(F.col(lang)).alias("lang"))
     joined = rows.join(F.broadcast(known), "lang", "left")
 
-    tokens = words(F.col("text"))
-    space_free = F.regexp_replace("text", f"[{SPACE}]+", "")
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(f"[^{SPACE}]"))
 
     def common_counts(padded: Column, n: Column) -> Column:
@@ -132,17 +130,20 @@ def judge(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str =
         return let(F.transform("common", occurrences), lambda c: F.concat(c, F.array(
             n - F.aggregate(c, F.lit(0.0), lambda a, x: a + x))))
 
+    def measure(tokens: Column) -> Column:
+        """All that is counted on words, so that a text is split once."""
+        padded = F.concat(F.lit(" "), F.lower(F.array_join(tokens, "  ")), F.lit(" "))
+        return F.struct(
+            F.size(tokens).cast("long").alias("n_words"), repeated_words(tokens).alias("n_repeat_words"),
+            F.char_length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
+            let(padded, lambda p: distance(common_counts(p, F.size(tokens).cast("double")), F.col("shares")))
+            .alias("word_distance"))
+
     counted = joined.select(
-        "doc_id", F.inline(F.array(let(tokens, lambda t: F.struct(
-            F.size(t).cast("long").alias("n_words"), repeated_words(t).alias("n_repeat_words"))))),
-        F.char_length(space_free).cast("long").alias("word_chars"),
+        "doc_id", F.inline(F.array(let(words(F.col("text")), measure))),
         F.char_length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        distance(class_counts(F.col("text")), F.col("classes")).alias("class_distance"),
-        let(words(F.lower("text")), lambda w: let(
-            F.concat(F.lit(" "), F.array_join(w, "  "), F.lit(" ")),
-            lambda padded: distance(common_counts(padded, F.size(w).cast("double")), F.col("shares"))))
-        .alias("word_distance"))
+        distance(class_counts(F.col("text")), F.col("classes")).alias("class_distance"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     strays = (F.col("n_words") >= least_words) & (
         (F.col("class_distance") > most_class) | (F.col("word_distance") > most_words))
