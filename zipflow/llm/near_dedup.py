@@ -11,8 +11,9 @@
    components are searched exhaustively between components, so that no link
    between them is lost; inside a component further links change nothing.
 
-With 32 bands of 7 minima, two documents at the limit of 0.85 miss every bucket
-with probability 4e-6, and closer ones practically never.
+With 32 bands of 7 minima, two documents at the limit of 0.85 share 10 buckets on
+average.  They share fewer than the two that the search between components asks
+for with probability 7e-5, and closer ones practically never.
 
 Defined results: documents without words have an empty set, stay on their own
 and are kept; rows without an id are never linked, get no component and are
@@ -159,7 +160,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = materialize(_confirmed(_estimated(closest, classes, least), docs, shingle_words, percent), "links")
     roots = materialize(connected_components(links), "components")
 
-    rest = _confirmed(_estimated(_between_components(shared, roots), classes, least), docs, shingle_words, percent)
+    rest = _confirmed(_estimated(_between_components(shared, roots, classes), classes, least), docs, shingle_words, percent)
     same_id = filled.join(classes.where("copies > 1").select("set_key", F.col("doc_id").alias("a")), "set_key") \
         .select("a", F.col("doc_id").alias("b")).where("a != b")
     links = links.union(rest).union(same_id)
@@ -170,13 +171,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _between_components(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs in one bucket but different components: members outside the bucket's largest component with all others."""
+def _between_components(shared: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs that share two buckets or more but lie in different components, each once.
+
+    Members outside a bucket's largest component meet all others.  A pair is
+    reported by the smallest bucket it shares, so no pair needs to be moved to
+    remove repeats.
+    """
     placed = materialize(shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")), "placed")
     main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
             .agg(F.expr("max_by(root, struct(n, root))").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    split = materialize(placed.join(main.drop("parts"), "bucket"), "split-buckets")
-    others = split.where("root != main").select("bucket", F.col("doc_id").alias("x"), F.col("root").alias("rx"))
-    pairs = others.join(split.select("bucket", F.col("doc_id").alias("y"), F.col("root").alias("ry")), "bucket")
-    return pairs.where("rx != ry").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    split = materialize(placed.join(main.drop("parts"), "bucket").join(classes.select("doc_id", "buckets"), "doc_id")
+                        .select("bucket", "doc_id", "root", (F.col("root") == F.col("main")).alias("in_main"), "buckets"),
+                        "split-buckets")
+    others = split.where("NOT in_main").select("bucket", F.col("doc_id").alias("x"), F.col("root").alias("rx"),
+                                               F.col("buckets").alias("bx"))
+    common = F.array_intersect("bx", "buckets")
+    pairs = others.join(split, "bucket").where("rx != root AND (in_main OR x < doc_id)").where(
+        (F.array_min(common) == F.col("bucket")) & (F.size(common) > 1))
+    return pairs.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
