@@ -92,8 +92,8 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang", common_s
     rows = docs.select(_code(F.col(lang)).alias("lang"), whole_text(F.col(text)).alias("text"))
     sums = rows.select("lang", class_counts(F.col("text")).alias("c")).groupBy("lang").agg(
         *[F.sum(F.get("c", F.lit(i))).alias(f"c{i}") for i in range(len(CLASSES) + 2)])
-    counts = (rows.select("lang", F.explode(words(F.lower("text"))).alias("word"))
-              .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    counts = (rows.select("lang", F.explode(F.split(F.lower("text"), f"[{SPACE}]+", -1)).alias("word"))
+              .where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n")))
 
     def gathered(classes: DataFrame, words_: DataFrame) -> DataFrame:
         total = words_.groupBy("lang").agg(F.sum("n").alias("total"))
