@@ -26,11 +26,13 @@ from zipflow.llm.expressions import let, match_spans, whole_text
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
-WEAK_IDENTIFIER = (r"""(?i)\b(user|user_?name|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]"""
-                   r"""\x20*["']?([A-Za-z0-9@+_.-]+)""")
-WEAK_SECRET = (r"""(?i)\b(pwd|pass|passphrase|credentials?|key|access_?key|private_?key|auth)["']?\x20*[:=]"""
-               r"""\x20*["']?([A-Za-z0-9+/_.=!@#$%^&*-]+)""")
-ENDPOINT = r"""(?i)\b[a-z][a-z0-9+.:-]*://[^\x20\x09-\x0D"'<>]+"""
+#: Names may follow a prefix that ends in ``_``, ``-`` or ``.``, as in ``DB_USER``.
+START = r"(?i)(?<![\p{L}\p{N}])"
+WEAK_IDENTIFIER = START + (r"""(user|user_?name|login|account|client_?id|(?<!secret[_.-]?)access[_.-]?key(?:[_.-]?id)?)"""
+                           r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+_.-]+)""")
+WEAK_SECRET = START + (r"""(pwd|pass|passphrase|credentials?|key|(?:secret[_.-]?)?access[_.-]?key|secret[_.-]?key|"""
+                       r"""private_?key|auth)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=!@#$%^&*-]+)""")
+ENDPOINT = START + r"""[a-z][a-z0-9+.:-]*://[^\x20\x09-\x0D"'<>]+"""
 BLANK_LINE = r"\n[\x20\t\r]*\n"
 
 #: Kinds in the order in which spans with the same start are listed.
