@@ -5,7 +5,9 @@ Texts are reduced to templates: numbers, units after numbers, and names
 template words of the documents are looked up among those of the benchmark.  A
 document holds a question when at least ``least`` of the question's windows occur
 in it, either word by word, or as templates whose slots are filled consistently:
-one value of the question stands for one value of the document throughout.
+one value of the question stands for one value of the document throughout.  This is
+judged for each occurrence on its own, as a document may hold a question several
+times with other values, and for the whole document, where its parts may lie apart.
 
 Workers skip windows that no question can have by a table of 2**24 marks, of the
 same size for every benchmark; the join that follows decides.
@@ -25,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -123,10 +125,22 @@ def template_windows(texts: DataFrame, marks=None) -> DataFrame:
     return texts.mapInArrow(cut, "id long, key long, at long, template long, plain long, slots array<long>")
 
 
+def _scopes(shift: Column, width: Column) -> Column:
+    """The parts of a document in which a window counts, by how far it is shifted against the question.
+
+    Windows of an unchanged occurrence have one shift.  Added or missing words move it, so
+    there are also strips as wide as the question, in two layers: shifts that differ by up to
+    half the width share a strip.  The last scope is the whole document.
+    """
+    half = F.floor(width / 2)
+    return F.array(*[F.struct(F.lit(layer).alias("layer"), number.cast("long").alias("number")) for layer, number in enumerate(
+        (shift, F.floor(shift / width), F.floor((shift + half) / width), F.lit(0)))])
+
+
 def find_questions(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id, text_key, item_id, exact_share, template_share, consistency`` of each question found in a document.
 
-    ``text_key`` is ``xxhash64(text)``.
+    ``text_key`` is ``xxhash64(text)``.  The figures are those of the question's closest occurrence.
     """
     asked = items.select(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text").distinct()
     questions = materialize(template_windows(asked), "questions")
@@ -136,23 +150,28 @@ def find_questions(docs: DataFrame, items: DataFrame, least: float = 0.8) -> Dat
 
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
     found = template_windows(rows, marks).withColumnsRenamed({"id": "doc_id", "key": "text_key", "plain": "doc_plain",
-                                                              "slots": "doc_slots"}).drop("at")
-    matched = found.join(questions, "template").select(
-        "doc_id", "text_key", "id", "key", "at", (F.col("plain") == F.col("doc_plain")).alias("exact"),
-        F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("given")).alias("fills"))
-    # One row per window of a question first: a passage repeated in a text adds nothing more.
-    by_window = matched.groupBy("doc_id", "text_key", "id", "key", "at").agg(
+                                                              "slots": "doc_slots", "at": "place"})
+    matched = found.join(questions.join(sizes, ["id", "key"]), "template").select(
+        "doc_id", "text_key", "id", "key", "windows", "at", (F.col("plain") == F.col("doc_plain")).alias("exact"),
+        F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("given")).alias("fills"),
+        F.explode(_scopes(F.col("place") - F.col("at"), F.col("windows") + WINDOW - 1)).alias("scope"))
+    # One row per window of a question first: a passage repeated in a scope adds nothing more.
+    scope = ["doc_id", "text_key", "id", "key", "windows", "scope"]
+    by_window = matched.groupBy(*scope, "at").agg(
         F.max("exact").alias("exact"), F.flatten(F.collect_set("fills")).alias("fills"))
-    summed = by_window.groupBy("doc_id", "text_key", "id", "key").agg(
+    summed = by_window.groupBy(*scope).agg(
         F.count("*").alias("n"), F.count_if("exact").alias("n_exact"),
         F.array_distinct(F.flatten(F.collect_list("fills"))).alias("fills"))
     slots = F.size(F.array_distinct(F.col("fills.asked")))
-    shares = summed.join(sizes, ["id", "key"]).select(
-        "doc_id", "text_key", F.col("id").alias("item_id"), (F.col("n_exact") / F.col("windows")).alias("exact_share"),
+    shares = summed.select(
+        "doc_id", "text_key", "id", "key", (F.col("n_exact") / F.col("windows")).alias("exact_share"),
         (F.col("n") / F.col("windows")).alias("template_share"),
         F.when(F.size("fills") > 0, slots / F.size("fills")).otherwise(1.0).alias("consistency"))
-    return shares.where((F.col("exact_share") >= least)
+    held = shares.where((F.col("exact_share") >= least)
                         | ((F.col("template_share") >= least) & (F.col("consistency") >= least)))
+    return held.groupBy("doc_id", "text_key", "id", "key").agg(
+        F.max(F.struct("exact_share", "template_share", "consistency")).alias("best")).select(
+        "doc_id", "text_key", F.col("id").alias("item_id"), "best.*")
 
 
 def without_questions(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:

@@ -46,7 +46,8 @@ class UnitCache(dict):
         if len(self) > self.limit:
             self.older = dict(self)
             self.clear()
-        new = set(chain.from_iterable(texts)).difference(self)
+        # Not difference(self), which walks through the whole cache for subclasses of dict.
+        new = {u for u in set(chain.from_iterable(texts)) if u not in self}
         if self.older:
             kept = {u: self.older[u] for u in new if u in self.older}
             self.update(kept)
