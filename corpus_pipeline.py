@@ -23,8 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    groups = near_dedup.near_duplicates(docs)
+    """Keep one document of each group of near copies: four fifths of their runs of five words are the same."""
+    groups = near_dedup.near_duplicates(docs, shingle_words=5, percent=80, bands=40, rows=6)
     dropped = materialize(groups.where(~F.col("kept")).select("doc_id").distinct(), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

@@ -69,26 +69,26 @@ def hash_minima(shingles: np.ndarray, count: int, seed: int = 1) -> np.ndarray:
     return least >> np.uint64(32)
 
 
-def band_keys(minima: np.ndarray) -> np.ndarray:
+def band_keys(minima: np.ndarray, bands: int = BANDS) -> np.ndarray:
     """One bucket key per band; the band's number is part of the key."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    for column in minima.reshape(BANDS, ROWS).T:
+    keys = np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    for column in minima.reshape(bands, -1).T:
         keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
     return keys.view(np.int64)
 
 
-def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
+def _signatures(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
     """``doc_id, n_shingles, set_key, buckets, minima`` of each document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, buckets, minima = [], [], [], []
             for body in batch.column(1):
                 shingles = shingle_hashes(body.as_py(), shingle_words)
-                least = hash_minima(shingles, BANDS * ROWS)
+                least = hash_minima(shingles, bands * rows)
                 sizes.append(len(shingles))
                 keys.append(xxh3_128_digest(shingles.tobytes()))
-                buckets.append(band_keys(least))
+                buckets.append(band_keys(least, bands))
                 minima.append((least & np.uint64(255)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
@@ -98,11 +98,11 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, buckets array<long>, minima binary")
 
 
-def _estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """``a, b, estimate`` of the pairs whose minima agree in at least a share ``least``."""
+def _estimated(pairs: DataFrame, classes: DataFrame, least: float, count: int) -> DataFrame:
+    """``a, b, estimate`` of the pairs whose ``count`` minima agree in at least a share ``least``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, count)
                            for i in (2, 3))
             share = (left == right).mean(axis=1) if len(left) else np.zeros(0)
             near = pa.array(share >= least)
@@ -137,14 +137,15 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
-                    percent: int = 85) -> DataFrame:
+                    percent: int = 85, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` per row; the smallest id of each component is kept.
 
     Two documents are linked when their shingle sets have a Jaccard similarity of
-    at least ``percent`` hundredths.
+    at least ``percent`` hundredths.  Lower limits need fewer ``rows`` of minima
+    in each of more ``bands``, or links are missed.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = materialize(_signatures(docs, shingle_words), "signatures")
+    signed = materialize(_signatures(docs, shingle_words, bands, rows), "signatures")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = materialize(filled.groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"),
@@ -157,10 +158,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     least = percent / 100 - 0.12
     closest = (shared.where("doc_id != first").groupBy(F.col("doc_id").alias("b"), F.col("first").alias("a"))
                .agg(F.count("*").alias("n")).groupBy("b").agg(F.expr("max_by(a, struct(n, -a))").alias("a")))
-    links = materialize(_confirmed(_estimated(closest, classes, least), docs, shingle_words, percent), "links")
+    links = materialize(_confirmed(_estimated(closest, classes, least, bands * rows), docs, shingle_words, percent), "links")
     roots = materialize(connected_components(links), "components")
 
-    rest = _confirmed(_estimated(_between_components(shared, roots, classes), classes, least), docs, shingle_words, percent)
+    between = _estimated(_between_components(shared, roots, classes), classes, least, bands * rows)
+    rest = _confirmed(between, docs, shingle_words, percent)
     same_id = filled.join(classes.where("copies > 1").select("set_key", F.col("doc_id").alias("a")), "set_key") \
         .select("a", F.col("doc_id").alias("b")).where("a != b")
     links = links.union(rest).union(same_id)
