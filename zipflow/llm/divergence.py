@@ -5,6 +5,10 @@ seven character classes, and the shares of its common words.  A text is compared
 with its language's reference by the Jensen-Shannon distance (0 to 1) of both
 histograms.  Texts too short for a stable histogram aren't judged that way.
 
+How far a text's common words may stray is learned per language from texts of like
+length, as short texts stray more by chance.  A text without any common word is
+always out.
+
 Reference languages are codes of two or three small letters, so there are at
 most 18,252, each with fewer than 1/``common_share`` words: the references are
 always small enough to be broadcast.
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipflow.llm.expressions import SPACE, let, whole_text, words
+from zipflow.sinks.store import materialize
 
 #: Character classes besides a-z and blanks, which come first, and all that is left over, which comes last.
 CLASSES = ("\\p{Lu}", "[\\p{L}&&[^\\p{Lu}]]", "\\p{N}", "[.,;:!?'\"()-]", "[\\n\\t]")
@@ -109,16 +114,35 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang", common_s
         1 - F.aggregate("p", F.lit(0.0), lambda a, x: a + x))).alias("shares"))
 
 
+def _word_limits(counted: DataFrame, known: DataFrame, least_texts: int = 30) -> DataFrame:
+    """``lang, size, bare, limit``: the largest usual word distance of a language's texts of one size class.
+
+    ``bare`` is the distance of a text without common words.  The limit is the upper fence of
+    the texts' own distances (1.5 quartile ranges above the upper quartile), but at least half of
+    ``bare`` and at most ``bare``, which also holds where there are too few texts.
+    """
+    own = counted.where("judged").groupBy("lang", "size").agg(
+        F.count("*").alias("n"), F.percentile_approx("word_distance", [0.25, 0.75]).alias("q"))
+    none = F.concat(F.transform("common", lambda w: F.lit(0.0)), F.array(F.lit(1.0)))
+    bare = known.where(F.size("common") > 0).select("lang", distance(none, F.col("shares")).alias("bare"))
+    low, high = F.get("q", F.lit(0)), F.get("q", F.lit(1))
+    fence = F.when(F.col("n") >= least_texts, high + 1.5 * (high - low)).otherwise(F.col("bare"))
+    return own.join(F.broadcast(bare), "lang").select(
+        "lang", "size", "bare", F.least(F.greatest(fence, F.col("bare") / 2), F.col("bare")).alias("limit"))
+
+
 def judge(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
           most_class: float = 0.3, most_words: float = 0.45, least_words: int = 50) -> DataFrame:
     """Counts and verdict of each document; ``known`` comes from :func:`references`.
 
     ``kept`` is false for texts that fail the base rules (under 20 words, or over
     30 % of words in repeated windows), and for texts of ``least_words`` or more
-    whose characters or common words are further than allowed from the reference.
+    whose characters or common words are further than allowed from the reference:
+    more than ``most_class`` or ``most_words``, or than is usual for the words of such texts.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(F.col(text)).alias("text"),
                        _code(F.col(lang)).alias("lang"))
+    known = materialize(known, "references")
     joined = rows.join(F.broadcast(known), "lang", "left")
 
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(f"[^{SPACE}]"))
@@ -139,14 +163,19 @@ def judge(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str =
             let(padded, lambda p: distance(common_counts(p, F.size(tokens).cast("double")), F.col("shares")))
             .alias("word_distance"))
 
-    counted = joined.select(
-        "doc_id", F.inline(F.array(let(words(F.col("text")), measure))),
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    measured = joined.select(
+        "doc_id", "lang", F.inline(F.array(let(words(F.col("text")), measure))),
         F.char_length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         distance(class_counts(F.col("text")), F.col("classes")).alias("class_distance"))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    strays = (F.col("n_words") >= least_words) & (
-        (F.col("class_distance") > most_class) | (F.col("word_distance") > most_words))
-    return counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & ~F.coalesce(strays, F.lit(False))).alias("kept"), "class_distance", "word_distance")
+    counted = materialize(measured.select(
+        "*", failed.alias("base_failed"), (~failed & (F.col("n_words") >= least_words)).alias("judged"),
+        F.floor(F.log2(F.greatest("n_words", F.lit(1)))).alias("size")), "counts")
+    limited = counted.join(F.broadcast(_word_limits(counted, known)), ["lang", "size"], "left")
+    far_words = ((F.col("word_distance") > most_words) | F.coalesce(
+        (F.col("word_distance") > F.col("limit")) | (F.col("word_distance") >= F.col("bare")), F.lit(False)))
+    strays = F.col("judged") & ((F.col("class_distance") > most_class) | far_words)
+    return limited.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & ~F.coalesce(strays, F.lit(False))).alias("kept"), "class_distance", "word_distance")
