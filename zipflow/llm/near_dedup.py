@@ -12,8 +12,7 @@
    between them is lost; inside a component further links change nothing.
 
 With 32 bands of 7 minima, two documents at the limit of 0.85 share 10 buckets on
-average.  They share fewer than the two that the search between components asks
-for with probability 7e-5, and closer ones practically never.
+average.  They share none with probability 4e-6, and closer ones practically never.
 
 Defined results: documents without words have an empty set, stay on their own
 and are kept; rows without an id are never linked, get no component and are
@@ -174,7 +173,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _between_components(shared: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share two buckets or more but lie in different components, each once.
+    """Pairs that share a bucket but lie in different components, each once.
 
     Members outside a bucket's largest component meet all others.  A pair is
     reported by the smallest bucket it shares, so no pair needs to be moved to
@@ -191,5 +190,5 @@ def _between_components(shared: DataFrame, roots: DataFrame, classes: DataFrame)
                                                F.col("buckets").alias("bx"))
     common = F.array_intersect("bx", "buckets")
     pairs = others.join(split, "bucket").where("rx != root AND (in_main OR x < doc_id)").where(
-        (F.array_min(common) == F.col("bucket")) & (F.size(common) > 1))
+        F.array_min(common) == F.col("bucket"))
     return pairs.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
