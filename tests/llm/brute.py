@@ -1,6 +1,7 @@
 """Plain single-process versions of the operators, for comparison."""
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter
@@ -76,3 +77,35 @@ def near_groups(docs, percent=85):
 
 def crc_of_ids(ids):
     return zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
+def periodic_runs(words, min_words=24, min_periods=3):
+    """(start, length, period) of all runs, by trying every period at every place."""
+    smallest = {}
+    for period in range(1, len(words) // min_periods + 1):
+        i = 0
+        while i + period < len(words):
+            end = i
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            length = end - i + period
+            if end > i and length >= max(min_words, min_periods * period):
+                smallest.setdefault((i, length), period)
+            i = end + 1
+    return sorted(((i, n, p) for (i, n), p in smallest.items()), key=lambda r: (r[0], r[2]))
+
+
+def ranked(docs, query, k=10):
+    """(doc_id, score) of the best documents, by scoring each of them."""
+    low = str.maketrans({c: c + 32 for c in range(65, 91)})
+    term = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    counts = [(i, Counter(term.findall((t or "").translate(low)))) for i, t in docs]
+    counts = [(i, c) for i, c in counts if c]
+    total = sum(sum(c.values()) for _, c in counts)
+    holders = Counter(t for _, c in counts for t in c)
+    scored = []
+    for i, c in counts:
+        m = 25 + 75 * sum(c.values()) * len(counts) // total
+        scored.append((-sum(math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * holders[t] + 1)))
+                            * (10**9 * c[t] // (1000 * c[t] + 8 * m)) for t in term.findall(query.translate(low)) if t in c), i))
+    return [(i, -s) for s, i in sorted(scored)[:k] if s < 0]

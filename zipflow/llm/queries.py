@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipflow.llm import (credentials, decontaminate, divergence, language, licenses, near_dedup, packing,
-                         rule_ensemble, tokens, warc)
+                         periodic_runs, pieces, ranked_search, rule_ensemble, tokens, warc)
 from zipflow.sinks.store import new_work_dir
 
 
@@ -101,3 +101,32 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 2,048 tokens."""
     counted = tokens.count_tokens(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most words with each benchmark question."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's piece ids and of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with most periods, and digests of all runs and of the
+    text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    more_periods = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(more_periods(b, a), b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
