@@ -209,7 +209,9 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                texts = [model.processor.decode(ids.as_py() or []) for ids in part.column(1)]
+                ids, ends = part.column(1).flatten().to_numpy(), part.column(1).offsets.to_numpy()
+                ends = ends - ends[0]
+                texts = [model.processor.decode(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])
 
