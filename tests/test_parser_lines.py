@@ -19,6 +19,23 @@ GOOD = '{"timestamp": "20250310-101500", "user": {"id": "1", "zipcode": "07030"}
     (GOOD.replace('{"zipcode": "7030", "price": "1"}', '"x"'), "no_house_zip", "07030"),
     (GOOD.replace('"7030"', '{"a": 1}'), "no_house_zip", "07030"),
     (GOOD.replace('"7030"', '"{7030}"'), None, "07030"),
+    (GOOD + "]", "bad_json", None),
+    (GOOD + "] junk", "bad_json", None),
+    (GOOD + ',{"length": 3}', "bad_json", None),
+    ("[" + GOOD + "]", "bad_json", None),
+    (GOOD.replace('{"zipcode": "7030", "price": "1"}', '"{\\"zipcode\\": \\"7030\\"}"'), "no_house_zip", "07030"),
+    (GOOD.replace('"price"', '"near": {"zipcode": {"a": 1}}, "price"'), None, "07030"),
+    (GOOD.replace('"7030"', "true"), "no_house_zip", "07030"),
+    (GOOD.replace('"7030"', "7030"), "no_house_zip", "07030"),
+    (GOOD.replace('"7030"', "null"), "no_house_zip", "07030"),
+    (GOOD.replace('"7030"', '""'), "no_house_zip", "07030"),
+    (GOOD.replace('"07030"', '{"a": 1}'), None, None),
+    (GOOD.replace('"20250310-101500"', '{"a": "20250310-101500"}'), "bad_time", "07030"),
+    (GOOD.replace('"id"', '"id": "2", "id"'), None, "07030"),
+    (GOOD.replace('"timestamp"', '"length": 1, "timestamp"'), None, "07030"),
+    (" \t" + GOOD + "\r\n", None, "07030"),
+    ("{}", "bad_time", None),
+    ("null", "bad_json", None),
     ("", "bad_json", None),
     ("{bad", "bad_json", None),
     ("[1]", "bad_json", None),

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# First run of digits inside braces, e.g. "{07030}" or "x{12}y{3}" -> "12".
-BRACED_DIGITS = r"\{(\d+)\}"
+# A text that holds digits in braces, such as "{07030}"; of several, the first counts: "x{12}y{3}" -> "12".
+BRACED_DIGITS = r"(?s)^.*?\{(\d+)\}.*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,17 +21,16 @@ def _col(c: Column | str) -> Column:
 
 def unbrace(c: Column | str) -> Column:
     """Digits of the first ``{digits}`` in the text, else the text unchanged."""
-    c = _col(c)
-    return F.coalesce(F.nullif(F.regexp_extract(c, BRACED_DIGITS, 1), F.lit("")), c)
+    return F.regexp_replace(_col(c), BRACED_DIGITS, "$1")
 
 
 def pad_zip(c: Column | str) -> Column:
     """Left-pad with zeros to five characters; longer text is never cut.
 
-    ``lpad`` alone would truncate a six-character value, hence the guard.
+    ``lpad`` alone would truncate a six-character value, hence the length.
     """
     c = _col(c)
-    return F.when(F.length(c) < 5, F.lpad(c, 5, "0")).otherwise(c)
+    return F.lpad(c, F.greatest(F.length(c), F.lit(5)), F.lit("0"))
 
 
 def normalize_zip(c: Column | str) -> Column:

@@ -18,41 +18,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipflow.functions import normalize_zip, parse_event_time, whole_number
-from zipflow.schemas import WIRE_EVENT
 
 REASONS = ("bad_json", "bad_time", "no_house_zip")
 _J = "_event"
-OUTER = "array<struct<timestamp:string,user:string,house:string>>"
 STRICT = {"allowSingleQuotes": "false"}
+#: What follows a name is neither text nor a filled object: a number, a list, true, null or ``{}``.
+OTHER_TYPES = r':\s*([^"\s{]|\{\s*\})'
+
+
+def line_schema(leaf: str) -> str:
+    """A line and the mark behind it, as one array, with all event fields of the same type."""
+    return (f"array<struct<timestamp:{leaf},user:struct<id:{leaf},zipcode:{leaf}>,"
+            f"house:struct<zipcode:{leaf},price:{leaf}>,length:bigint>>")
+
+
+def only_text(line: Column) -> Column:
+    """A line read with JSON types, with null where an event field isn't text; prices may be numbers."""
+    def text(leaf: Column) -> Column:
+        return F.when(F.schema_of_variant(leaf) == "STRING", leaf.cast("string"))
+
+    user, house = line["user"], line["house"]
+    return F.when(line.isNotNull(), F.struct(
+        text(line["timestamp"]).alias("timestamp"),
+        F.when(user.isNotNull(), F.struct(text(user["id"]).alias("id"), text(user["zipcode"]).alias("zipcode"))).alias("user"),
+        F.when(house.isNotNull(), F.struct(text(house["zipcode"]).alias("zipcode"),
+                                           house["price"].cast("string").alias("price"))).alias("house"),
+        line["length"].alias("length")))
 
 
 def decode(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """``value``, the columns in ``keep`` and the decoded event struct ``_event``.
 
-    Each line is parsed exactly once, and only the named columns are read.
+    Only the named columns are read.  The parsed line is produced by a one-element
+    ``inline``: Catalyst cannot push a filter on the decoded fields below that
+    generator, while a plain projection would put the parse into the filter as well.
 
-    The struct is produced by a one-element ``inline``.  Catalyst cannot push
-    a filter on the decoded fields below that generator; with a plain
-    projection it would substitute ``from_json`` into the filter and parse
-    every line several times (measured about 30 % slower).
+    The line is read as the first of two elements of an array.  The second holds
+    the line's length: it is found there only if the line is one complete JSON
+    value with nothing after it.  ``_event`` is null when the line isn't a JSON object.
 
-    The line is read as the only element of an array, so text after the object
-    makes it invalid; ``user`` and ``house`` are read from their own text, so a
-    wrong type in one of them leaves the rest of the line readable.  ``_event``
-    is null when the line isn't a JSON object.
+    JSON types matter, as a number or an object is no ZIP.  Keeping them costs more
+    than the parse, so only lines that may hold other types than text are read so.
     """
     cols = [F.col(c) for c in dict.fromkeys((*keep, value))]
-    outer = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), OUTER, STRICT)
-    split = lines.select(F.inline(F.array(F.struct(*cols, outer.alias("_outer")))))
-    line = F.get("_outer", F.lit(0))
-    user = F.from_json(line["user"], WIRE_EVENT["user"].dataType, STRICT)
-    house = F.from_json(line["house"], WIRE_EVENT["house"].dataType, STRICT)
-    # A ZIP that is itself an object or a list isn't text.
-    text_zip = F.when(~line["house"].rlike(r'"zipcode"\s*:\s*[\[{]'), house["zipcode"])
-    event = F.when((F.size("_outer") == 1) & line.isNotNull(), F.struct(
-        line["timestamp"].alias("timestamp"), user.alias("user"),
-        F.struct(text_zip.alias("zipcode"), house["price"].alias("price")).alias("house")))
-    return split.select(F.inline(F.array(F.struct(*cols, event.alias(_J)))))
+    marked = F.concat(F.lit("["), F.col(value), F.lit(',{"length":'), F.length(value), F.lit("}]"))
+    parsed = F.when(F.col(value).contains("\\") | F.col(value).rlike(OTHER_TYPES),
+                    F.transform(F.from_json(marked, line_schema("variant"), STRICT), only_text)).otherwise(
+        F.from_json(marked, line_schema("string"), STRICT))
+    lines = lines.select(F.inline(F.array(F.struct(*cols, parsed.alias("_parsed")))))
+    line, mark = F.get("_parsed", F.lit(0)), F.get("_parsed", F.lit(1))
+
+    def text(leaf: Column) -> Column:
+        # A filled object in the place of a text; a real text can't start so without a backslash in the line.
+        return F.when(~leaf.startswith('{"') | F.col(value).contains("\\"), leaf)
+
+    event = F.struct(text(line["timestamp"]).alias("timestamp"),
+                     F.struct(*[text(line["user"][f]).alias(f) for f in ("id", "zipcode")]).alias("user"),
+                     F.struct(text(line["house"]["zipcode"]).alias("zipcode"), line["house"]["price"].alias("price")).alias("house"))
+    whole = (F.size("_parsed") == 2) & (mark["length"] == F.length(value)) & line.isNotNull()
+    return lines.select(*cols, F.when(whole, event).alias(_J))
 
 
 def reject_reason() -> Column:
