@@ -10,7 +10,9 @@ from tests.conftest import rows_of
 from zipflow import jobs
 from zipflow.operators import views
 from zipflow.operators.parse import parse_events
-from zipflow.plans.maintenance import ViewSet, backfill_hourly, rebuild, refresh_hourly
+from zipflow.plans.maintenance import ViewSet, backfill_hourly, correct_late_hours, rebuild, refresh_hourly
+from zipflow.schemas import ARCHIVE_LINE
+from zipflow.sources.archive import read_archive_partitioned, write_archive_partitioned
 from zipflow.sources.files import read_table
 
 
@@ -99,10 +101,33 @@ def test_lookups_on_stored_views_read_one_partition(spark, sf_small, tmp_dir):
     vs = ViewSet(spark, tmp_dir)
     rebuild(archive, vs)
     hour = vs.period_views("zip_hour", "2025-03-10 13:00:00", "hour")
-    plan = hour._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*20250310", plan)
+    assert {re.search(r"/day=(\d+)/", f)[1] for f in hour.inputFiles()} == {"20250310"}
     from_store = lookups.popular_zips(hour, "2025-03-10 13:00:00", "hour")
     assert rows_of(from_store) == rows_of(jobs.popular_zips_hourly(spark, sf_small))
     pairs = vs.period_views("pair_day", "2025-03-10", "day")
     origins = lookups.viewer_origins(pairs, "14509", "2025-03-10", "day")
     assert rows_of(origins) == rows_of(jobs.viewer_origins_daily(spark, sf_small))
+
+
+def test_late_lines_are_recounted_from_their_own_folders(spark, tmp_dir):
+    """Lines of 3 March 05:00 lie in three folders; only these are read for its new count."""
+    def line(time, folder):
+        value = '{"timestamp": "%s", "user": {"id": "1"}, "house": {"zipcode": "7030"}}' % time
+        return (1, 0, None, folder, value)
+
+    before = [line("20250301-100000", "2025/03/01/10"), line("20250303-050000", "2025/03/03/05"),
+              line("20250303-050100", "2025/03/03/09"), line("20250303-070000", "2025/03/03/07")]
+    vs = ViewSet(spark, os.path.join(tmp_dir, "views"))
+    write_archive_partitioned(spark.createDataFrame(before, ARCHIVE_LINE), f"{tmp_dir}/first")
+    correct_late_hours(read_archive_partitioned(spark, f"{tmp_dir}/first"), vs, "2025-03-04 00:10:00")
+    assert [tuple(r) for r in vs.zip_hourly.read().collect()] == [("07030", 2025030305, 2)]
+
+    after = [*before, line("20250303-050200", "2025/03/04/01"), line("20250304-020000", "2025/03/04/02"),
+             line("20250303-050300", "2025/03/05/00")]
+    write_archive_partitioned(spark.createDataFrame(after, ARCHIVE_LINE), f"{tmp_dir}/second")
+    archive = read_archive_partitioned(spark, f"{tmp_dir}/second")
+    assert vs.index_folders(archive, "2025-03-05 00:00:00") == 2
+    folders = vs.folders_of_late_hours("2025-03-05 00:00:00")
+    assert sorted(f.strftime("%d/%H") for f in folders) == ["03/05", "03/09", "04/01"]
+    correct_late_hours(archive, vs, "2025-03-05 00:10:00")
+    assert [tuple(r) for r in vs.zip_hourly.read().collect()] == [("07030", 2025030305, 3)]

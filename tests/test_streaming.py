@@ -7,6 +7,8 @@ import os
 
 
 from zipflow.schemas import TOPIC_RECORD
+from zipflow.plans.maintenance import ViewSet, refresh_landed_hours
+from zipflow.schemas import ZIP_EXPORT
 from zipflow.sources.archive import read_archive_text
 from zipflow.sources.topic import topic_stream
 from zipflow.streaming import archive as stream_archive
@@ -103,6 +105,74 @@ def test_archive_lands_each_record_once_by_event_hour(spark, tmp_dir):
     assert got == [("1970-01-01", "00", '{"time'), ("1970-01-01", "01", '{"time'), ("1970-01-01", "02", "{bad")]
 
 
+def test_landed_text_keeps_carriage_returns(spark, tmp_dir):
+    src, root = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "hourly")
+    os.makedirs(src)
+    # Deliberately odd line ends, made up for this test.
+    values = ['{"timestamp": "19700101-000000"}\r', "a\rb", " c "]
+    _add_file(spark, src, "a", [(i, 0, None, v.encode(), "listing-views", EPOCH, 0) for i, v in enumerate(values)])
+    _run(stream_archive.archive_topic(topic_stream(spark, src, "parquet", {"pathGlobFilter": "*.parquet"}), root,
+                                      os.path.join(tmp_dir, "ckpt"), ONCE))
+    assert sorted(r.value for r in read_archive_text(spark, root).collect()) == sorted(values)
+
+
+def test_hours_that_got_messages_are_refreshed(spark, tmp_dir):
+    """Views follow the landed hours, also when a run stops before the refresh or a batch lands again."""
+    src, root = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "hourly")
+    os.makedirs(src)
+    views = ViewSet(spark, os.path.join(tmp_dir, "views"))
+    views.zip_hourly.seed(spark.createDataFrame([("07030", 1970010100, 50), ("07030", 1969123123, 7)], ZIP_EXPORT))
+
+    def land():
+        _run(stream_archive.archive_topic(topic_stream(spark, src, "parquet", {"pathGlobFilter": "*.parquet"}), root,
+                                          os.path.join(tmp_dir, "ckpt"), ONCE))
+
+    def stored():
+        return {(r.house_zipcode, r.date): r["count"] for r in views.zip_hourly.read().collect()}
+
+    bad = (9, 0, None, b"{bad", "listing-views", EPOCH + dt.timedelta(seconds=20), 0)
+    _add_file(spark, src, "a", [_record(0, 10), _record(1, 3700), _record(2, 3800), bad])
+    land()
+    assert refresh_landed_hours(root, views) == [EPOCH.replace(tzinfo=None), EPOCH.replace(tzinfo=None, hour=1)]
+    assert stored() == {("07030", 1969123123): 7, ("07030", 1970010100): 1, ("07030", 1970010101): 2}
+    assert [r.value for r in views.read_quarantine().collect()] == ["{bad"]
+    assert refresh_landed_hours(root, views) == []
+    # Two batches land before the next refresh; the second is late by hours.
+    _add_file(spark, src, "b", [_record(3, 7300)])
+    land()
+    _add_file(spark, src, "c", [_record(4, 20, received_s=90000)])
+    land()
+    log = os.path.join(tmp_dir, "views", "_refreshed_batches")
+    assert len(refresh_landed_hours(root, views)) == 2
+    expected = {("07030", 1969123123): 7, ("07030", 1970010100): 2, ("07030", 1970010101): 2, ("07030", 1970010102): 1}
+    assert stored() == expected
+    # A run that stops between its writes and its note repeats the refresh.
+    os.rename(os.path.join(log, "2"), os.path.join(tmp_dir, "lost note"))
+    assert len(refresh_landed_hours(root, views)) == 2 and stored() == expected
+    assert views.pair_hourly.read().agg({"count": "sum"}).first()[0] == 5
+
+
+def test_replayed_batches_are_added_once(spark, tmp_dir):
+    view = live.live_view(spark, os.path.join(tmp_dir, "view"))
+    batch = spark.createDataFrame([("07030", EPOCH, 2), ("07030", EPOCH + dt.timedelta(seconds=61), 1)], live.ZIP_LIVE)
+    for batch_id in (0, 0, 1, 0, 1):
+        view.add(batch, "checkpoint", batch_id)
+    assert _counts(view) == {("07030", 0): 4, ("07030", 61): 2}
+
+
+def test_live_counts_without_lateness_keep_no_state(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "topic")
+    os.makedirs(src)
+    view = live.live_view(spark, os.path.join(tmp_dir, "view"), pair=True)
+    for i, seconds in enumerate([[1000, 1000], [1000, 5000], [1000]]):
+        _add_file(spark, src, f"f{i}", [_record(10 * i + j, s) for j, s in enumerate(seconds)])
+        query = live.add_live_counts(live.topic_events(topic_stream(spark, src, "parquet", {"pathGlobFilter": "*.parquet"})),
+                                     view, os.path.join(tmp_dir, "ckpt"), pair=True, trigger=ONCE)
+        _run(query)
+        assert query.lastProgress is None or not query.lastProgress["stateOperators"]
+    assert _counts(view) == {("07030", 1000): 4, ("07030", 5000): 1}
+
+
 def test_topic_rejects_have_reasons(spark, tmp_dir):
     recs = [(0, 0, None, b"", "listing-views", EPOCH, 0),
             (1, 0, None, b'{"timestamp": "x"}', "listing-views", EPOCH, 0),

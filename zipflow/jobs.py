@@ -29,10 +29,10 @@ from zipflow.operators.lateness import late_line_counts as _late_line_counts
 from zipflow.operators.parse import decode, in_period_prefilter, parse_events, quarantine_events
 from zipflow.operators.publish import encode_messages, publish, read_published
 from zipflow.plans.maintenance import (ViewSet, backfill_hourly, correct_late_hours, rebuild,
-                                       refresh_daily, refresh_hourly)
+                                       refresh_daily, refresh_hourly, refresh_landed_hours)
 from zipflow.sinks.period_files import read_period_files as _read_period_files
 from zipflow.sinks.period_files import write_period_files as _write_period_files
-from zipflow.sinks.store import new_work_dir
+from zipflow.sinks.store import materialize, new_work_dir
 from zipflow.sources.archive import (compacted, read_archive_partitioned, read_archive_table,
                                      read_archive_text, write_archive_partitioned)
 from zipflow.sources.archive import scan_previous_day as _scan_previous_day
@@ -334,6 +334,18 @@ def approx_distinct_viewers_daily(spark: SparkSession, data_dir: str) -> DataFra
     return d.select("house_zipcode", F.to_date("bucket_ts").alias("day"), "viewers_est")
 
 
+def distinct_viewers_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct user ids per listing ZIP and week, merged from stored daily sketches."""
+    daily = materialize(audience.viewer_sketches(_events(spark, data_dir), "day"), "viewer-sketches")
+    weekly = audience.viewers_of_periods(daily, "week")
+    return weekly.select("house_zipcode", F.to_date("bucket_ts").alias("week"), "viewers_est")
+
+
+def co_viewed_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listing ZIP, the ten ZIPs whose viewers overlap most with its own."""
+    return audience.co_viewed(_events(spark, data_dir))
+
+
 def late_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per event hour, and how many were archived late or early."""
     return _late_line_counts(parse_events(_archive(spark, data_dir), keep=("archive_hour",)))
@@ -631,6 +643,15 @@ def archive_topic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive_text(spark, f"{work}/hourly").select("dt", "hr", "value")
 
 
+def ingest_topic_to_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic in an archive by event hour, refresh the hours that got messages, and return both hourly views."""
+    work = new_work_dir(spark, "ingest")
+    vs = _view_set(spark, data_dir, ("zip_hour",))
+    _run(stream_archive.archive_topic(_topic(spark, data_dir), f"{work}/hourly", f"{work}/checkpoint", ONCE))
+    refresh_landed_hours(f"{work}/hourly", vs)
+    return _labelled(vs, {"zip": "zip_hour", "pair": "pair_hour"})
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession):
     """Streams started inside keep their state in RocksDB, unless the session chose a store.
@@ -653,7 +674,11 @@ def _live_history(spark, data_dir, pair=False, lateness=None, grain="second"):
     """Run the live counts over the whole topic into a fresh keyed view, and return it."""
     work = new_work_dir(spark, "live")
     sink = live.live_view(spark, f"{work}/view", pair=pair)
-    counts = live.live_counts(live.topic_events(_topic(spark, data_dir)), pair, lateness, grain)
+    events = live.topic_events(_topic(spark, data_dir))
+    if lateness is None:
+        _run_caught_up(live.add_live_counts(events, sink, f"{work}/checkpoint", pair, grain, EVERY_5S))
+        return sink
+    counts = live.live_counts(events, pair, lateness, grain)
     with _state_on_disk(spark):
         q = live.write_live_counts(counts, sink, f"{work}/checkpoint", EVERY_5S)
     _run_caught_up(q)
@@ -714,7 +739,7 @@ def live_feed(spark: SparkSession, data_dir: str, as_of: str = "2025-03-28 23:00
 
 def latest_live_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The newest live per-second rows overall, ties broken by ZIP."""
-    return lookups.latest_rows(zip_views_live(spark, data_dir), n)
+    return lookups.latest_rows(live.newest_minutes(_live_history(spark, data_dir), n), n)
 
 
 def _poll_feed(sink, n: int, poll: int) -> DataFrame | None:

@@ -1,8 +1,8 @@
-"""Who is viewing: distinct viewers and the top origin per listing ZIP."""
+"""Who is viewing: distinct viewers, the top origin per listing ZIP, and ZIPs with the same viewers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipflow.functions import truncate
@@ -30,6 +30,57 @@ def approx_distinct_viewers(events: DataFrame, grain: str = "day", rsd: float =
             .agg(F.approx_count_distinct("user_id", rsd).alias("viewers_est")))
 
 
+def viewer_sketches(events: DataFrame, grain: str = "day") -> DataFrame:
+    """A mergeable sketch of the distinct viewers per house ZIP and bucket: house_zipcode, bucket_ts, viewers.
+
+    Sketches of 4,096 registers take at most some 2 KB each, however many viewers they stand for.
+    """
+    return (events.where(F.col("user_id").isNotNull())
+            .groupBy("house_zipcode", truncate("event_ts", grain).alias("bucket_ts"))
+            .agg(F.hll_sketch_agg("user_id", 12).alias("viewers")))
+
+
+def viewers_of_periods(sketches: DataFrame, grain: str) -> DataFrame:
+    """Estimated distinct viewers of longer periods (``week``, ``month``), from stored sketches alone."""
+    return (sketches.groupBy("house_zipcode", F.date_trunc(grain, "bucket_ts").alias("bucket_ts"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("viewers_est")))
+
+
+def co_viewed(events: DataFrame, n: int = 10, slice_size: int = 64) -> DataFrame:
+    """For each house ZIP, the ``n`` ZIPs whose viewers overlap most with its own.
+
+    Returns house_zipcode, rank, other_zipcode, common_viewers and overlap (viewers of
+    both by viewers of at least one).  Ties go to the smaller ZIP text.
+
+    A viewer's ZIPs are cut into slices, and every two slices are compared in a task
+    of their own choosing: a viewer of thousands of ZIPs is spread over the cluster.
+    Common viewers are counted before the shuffle, so what is shuffled is bounded by
+    the pairs of ZIPs, not by the viewers.
+    """
+    seen = (events.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.array_sort(F.collect_set("house_zipcode")).alias("zips")))
+    viewers = seen.select(F.explode("zips").alias("zip")).groupBy("zip").agg(F.count(F.lit(1)).alias("viewers"))
+
+    slices = F.sequence(F.lit(0), F.floor((F.size("zips") - 1) / slice_size).cast("int"))
+    cut = lambda i: F.slice("zips", i * slice_size + 1, slice_size)
+    firsts = seen.where(F.size("zips") > 1).select("user_id", "zips", F.explode(slices).alias("i"))
+    both = firsts.select("user_id", "i", "zips", cut(F.col("i")).alias("left"), F.explode(
+        F.filter(slices, lambda j: j >= F.col("i"))).alias("j")).select("user_id", "i", "j", "left", cut(F.col("j")).alias("right"))
+    pairs = (both.repartition("user_id", "i", "j").select(F.explode("left").alias("a"), "right")
+             .select("a", F.explode(F.filter("right", lambda z: z > F.col("a"))).alias("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_viewers")))
+
+    of_a, of_b = (viewers.select(F.col("zip").alias(z), F.col("viewers").alias(f"viewers_{z}")) for z in "ab")
+    overlap = F.col("common_viewers") / (F.col("viewers_a") + F.col("viewers_b") - F.col("common_viewers"))
+    scored = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "common_viewers", overlap.alias("overlap"))
+    ways = F.explode(F.array(F.struct(F.col("a").alias("house_zipcode"), F.col("b").alias("other_zipcode")),
+                             F.struct(F.col("b").alias("house_zipcode"), F.col("a").alias("other_zipcode"))))
+    best_first = Window.partitionBy("house_zipcode").orderBy(F.desc("overlap"), "other_zipcode")
+    return (scored.select(ways.alias("way"), "common_viewers", "overlap").select("way.*", "common_viewers", "overlap")
+            .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n)
+            .select("house_zipcode", "rank", "other_zipcode", "common_viewers", "overlap"))
+
+
 def top_origin(pair_view: DataFrame) -> DataFrame:
     """Per listing ZIP and bucket, the viewer ZIP with the most views.
 

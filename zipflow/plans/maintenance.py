@@ -26,9 +26,11 @@ from zipflow.functions import truncate
 from zipflow.functions.times import archive_folder, as_datetime, period_of, previous_period, ts_lit
 from zipflow.operators.parse import classify, parse_events
 from zipflow.operators.views import count_zip_views, drop_user, export_pair_view, export_zip_view, roll_up
-from zipflow.schemas import PAIR_EXPORT, QUARANTINE, ZIP_EXPORT
-from zipflow.sinks.store import KeyedView, path_exists, scratch_root
-from zipflow.sources.archive import day_hours, scan_hours
+from zipflow.schemas import FOLDER_INDEX, PAIR_EXPORT, QUARANTINE, ZIP_EXPORT
+from zipflow.sinks.store import KeyedView, path_exists, scratch_root, subfolders
+from zipflow.sources.archive import day_hours, read_archive_text, scan_hours
+from zipflow.streaming.archive import landed_hours
+
 
 class ViewSet:
     """The four keyed views and the quarantine under one root folder."""
@@ -47,8 +49,9 @@ class ViewSet:
         self.pair_hourly = KeyedView(spark, f"{self.root}/pair_hourly", PAIR_EXPORT, pk, by_hour)
         self.pair_daily = KeyedView(spark, f"{self.root}/pair_daily", PAIR_EXPORT, pk, by_day)
         by_archive_day = ("day", F.regexp_replace(F.substring("archive_hour", 1, 10), "/", ""))
-        self.quarantine = KeyedView(spark, f"{self.root}/quarantine", QUARANTINE, ["archive_hour"],
-                                    by_archive_day, spread_by=("topic_partition", "msg_offset", "value"))
+        self.quarantine = KeyedView(spark, f"{self.root}/quarantine", QUARANTINE, ["archive_hour"], by_archive_day)
+        self.folder_index = KeyedView(spark, f"{self.root}/folder_index", FOLDER_INDEX, ["archive_hour", "event_hour"],
+                                      by_archive_day)
 
     def period_views(self, name: str, period, grain: str) -> DataFrame:
         """One period of a stored view in lookup form (``bucket_ts``, ``views``).
@@ -81,6 +84,36 @@ class ViewSet:
                               for f in QUARANTINE])
         self.quarantine.upsert(rejects.select(*QUARANTINE.fieldNames()).unionByName(read))
 
+    def index_folders(self, archive: DataFrame, until) -> int:
+        """Note which event hours the folders before ``until`` hold, for those not noted yet; returns their number.
+
+        Folders are closed once their hour is over, so each is read for this only once.
+        """
+        end = archive_folder(period_of(until, "hour"))
+        last = self.folder_index.read().agg(F.max("archive_hour")).first()[0]
+        lines = archive.where((F.col("archive_hour") < end) & (F.col("archive_hour") > (last or "")))
+        if last and "dt" in archive.columns:
+            lines = lines.where(F.col("dt") >= last[:10].replace("/", "-"))
+        found = (classify(lines, keep=("archive_hour",))
+                 .select("archive_hour", F.when(F.col("reason").isNull(), truncate("event_ts", "hour")).alias("event_hour"))
+                 .distinct())
+        scratch_root(self.spark)
+        found = found.checkpoint()
+        self.folder_index.upsert(found)
+        return found.select("archive_hour").distinct().count()
+
+    def late_hours(self, as_of) -> DataFrame:
+        """``event_hour`` of the hours before ``as_of`` that got lines in another hour's folder the day before."""
+        day = [archive_folder(h) for h in day_hours(previous_period(as_of, "day"))]
+        return self.folder_index.read().where(
+            F.col("archive_hour").isin(day) & (F.date_format("event_hour", "yyyy/MM/dd/HH") != F.col("archive_hour"))
+            & (F.col("event_hour") < ts_lit(period_of(as_of, "hour")))).select("event_hour").distinct()
+
+    def folders_of_late_hours(self, as_of) -> list[dt.datetime]:
+        """The archive folders that hold lines of any of these hours."""
+        held = self.folder_index.read().join(self.late_hours(as_of), "event_hour", "left_semi")
+        return [dt.datetime.strptime(r[0], "%Y/%m/%d/%H") for r in held.select("archive_hour").distinct().collect()]
+
     def read_quarantine(self) -> DataFrame:
         return self.quarantine.read().where(F.col("reason").isNotNull())
 
@@ -205,18 +238,35 @@ def correct_late_hours(archive: DataFrame, views: ViewSet, as_of) -> None:
     """Recount the hours whose lines arrived in another hour's folder the day before ``as_of``.
 
     A refresh counts an hour from its own folder and so misses what arrives
-    later.  Each hour that got such lines is counted anew from every folder
-    before ``as_of`` and written by key into the hourly ZIP view.
+    later.  Each hour that got such lines is counted anew and written by key into the
+    hourly ZIP view.  An index of event hours by folder, kept beside the views, tells which
+    folders before ``as_of`` to read; the archive's other folders stay closed.
     """
     now = period_of(as_of, "hour")
-    event_hour = truncate("event_ts", "hour")
-    arrived = parse_events(scan_hours(archive, day_hours(previous_period(as_of, "day"))), keep=("archive_hour",))
-    affected = arrived.where((F.date_format("event_ts", "yyyy/MM/dd/HH") != F.col("archive_hour"))
-                             & (F.col("event_ts") < ts_lit(now))).select(event_hour.alias("bucket_ts")).distinct()
-    lines = archive.where(F.col("archive_hour") < archive_folder(now))
-    counts = count_zip_views(parse_events(lines), "hour").join(affected, "bucket_ts", "left_semi")
-    scratch_root(views.spark)
-    views.zip_hourly.upsert(export_zip_view(counts, "hour").checkpoint())
+    views.index_folders(archive, now)
+    folders = [h for h in views.folders_of_late_hours(as_of) if h < now]
+    if folders:
+        events = parse_events(scan_hours(archive, folders))
+        late = views.late_hours(as_of).withColumnRenamed("event_hour", "bucket_ts")
+        counts = count_zip_views(events, "hour").join(late, "bucket_ts", "left_semi")
+        views.zip_hourly.upsert(export_zip_view(counts, "hour").checkpoint())
+
+
+def refresh_landed_hours(root: str, views: ViewSet, targets=("zip_hour", "pair_hour")) -> list[dt.datetime]:
+    """Refresh the hours that an archive at ``root`` got messages of since the last call; returns them.
+
+    The archive files messages by event hour, so an hour is counted whole from its
+    own folder, however late its messages are.  The last batch covered is noted after the
+    keyed writes: a run that stops before that is repeated and gives the same views.
+    """
+    spark = views.spark
+    log = f"{views.root}/_refreshed_batches"
+    done = max((int(n) for n in subfolders(spark, log) if path_exists(spark, f"{log}/{n}/_SUCCESS")), default=-1)
+    hours, last = landed_hours(spark, root, done)
+    if hours:
+        refresh_hours(read_archive_text(spark, root), views, hours, targets)
+        spark.createDataFrame([(last,)], "batch long").coalesce(1).write.mode("overwrite").json(f"{log}/{last}")
+    return hours
 
 
 def hour_range(first, last) -> list[dt.datetime]:

@@ -57,6 +57,12 @@ PAIR_EXPORT = T.StructType([
     T.StructField("count", T.LongType()),
 ])
 
+# Which archive folders hold lines of which event hour.
+FOLDER_INDEX = T.StructType([
+    T.StructField("archive_hour", T.StringType()),
+    T.StructField("event_hour", T.TimestampType()),
+])
+
 QUARANTINE = T.StructType([
     T.StructField("msg_offset", T.LongType()),
     T.StructField("topic_partition", T.IntegerType()),

@@ -1,27 +1,28 @@
-"""Keyed Parquet views: write counts by key, replacing rather than adding.
-
-A view is a Parquet directory partitioned by one column (the hour or day
-key).  :meth:`KeyedView.upsert` gives a row-level "replace by key" on plain
-Parquet:
-
-1. the partitions touched by the new rows are listed, and only those
-   partitions of the old view are read (a partition filter);
-2. old rows whose key reappears are dropped with a null-safe anti join
-   (a null viewer ZIP is a key value like any other);
-3. the merge is checkpointed into ``spark.checkpoint.dir``, which cuts the
-   lineage to the files about to be replaced and survives executor loss;
-4. it is written with dynamic partition overwrite, so untouched partitions
-   are never rewritten.
-
-Re-running the same upsert gives the same view.  There is no transaction:
-one writer per view at a time.
+"""Keyed Parquet views: write counts by key while others read them.
+
+A view is stored in partitions (an hour, a day or a minute), each as Parquet
+files.  A write never changes files: it reads the partitions that the new rows
+fall in, merges the new rows by key, and writes these partitions to a folder of
+its own.  Then it publishes a small manifest that names, for every partition,
+the folder holding its current version.  Readers take the newest manifest and
+read exactly the folders it names, so they see all of a write or nothing of it,
+and a write that stops half way leaves the view as it was.
+
+Replacing by key gives the same view when it is repeated.  Adding to counts
+doesn't, so :meth:`KeyedView.add` takes the number of the stream's batch; the
+manifest keeps the last one, and a batch that is replayed changes nothing.
+
+One writer per view at a time; a second one is refused when it publishes.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
+import time
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,17 @@ class VersionedTable:
             old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
 
+@dataclass
+class Manifest:
+    """Which folder holds each partition of a view, and the last batch of each stream."""
+
+    number: int = 0
+    folders: dict[str, str] = field(default_factory=dict)
+    #: Folders that also hold partitions replaced since.
+    mixed: list[str] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
+
+
 class KeyedView:
     """A Parquet view with a key, stored partitioned by a column derived from the key.
 
@@ -112,88 +124,139 @@ class KeyedView:
     from its key columns (for example the day of an hour key).  It is added
     when writing and dropped when reading.  Coarser partitions mean fewer,
     larger files; a refresh rewrites only the partitions it touches.
-    ``spread_by`` names columns that tell apart the rows of a key that repeats,
-    so that one busy key can be written by several tasks.
+
+    Replaced partitions stay for ``keep_seconds``, for readers still at work.
+    After that, the object that wrote them removes them at its next write.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: list[str], partition: tuple[str, Column], spread_by: tuple[str, ...] = ()):
+                 keys: list[str], partition: tuple[str, Column], keep_seconds: float = 3600):
         self.spark, self.path, self.schema = spark, path, schema
         self.keys = list(keys)
-        self.spread_by = spread_by
         self.partition_col, self.partition_expr = partition
+        self.keep_seconds = keep_seconds
         self.max_records_per_file = 5_000_000
+        self.written: set[str] = set()
+        self.replaced: list[tuple[float, str]] = []
+
+    def _files(self):
+        """The view's file system, and the class of its paths."""
+        to_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return to_path(self.path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), to_path
+
+    def manifest(self) -> Manifest:
+        """The newest published state; an empty one before the first write."""
+        files, to_path = self._files()
+        folder = to_path(f"{self.path}/manifests")
+        numbers = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        newest = max((n for n in numbers if n.endswith(".json") and n[0].isdigit()), default=None)
+        if newest is None:
+            return Manifest()
+        stream = files.open(to_path(f"{self.path}/manifests/{newest}"))
+        try:
+            return Manifest(**json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        finally:
+            stream.close()
+
+    def _publish(self, new: Manifest) -> None:
+        files, to_path = self._files()
+        name = f"{self.path}/manifests/{new.number:012d}.json"
+        draft = to_path(f"{self.path}/manifests/_{uuid.uuid4().hex}")
+        stream = files.create(draft)
+        stream.write(bytearray(json.dumps(new.__dict__).encode()))
+        stream.close()
+        if files.exists(to_path(name)) or not files.rename(draft, to_path(name)):
+            raise RuntimeError(f"another writer has changed {self.path} in the meantime")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return self.manifest().number > 0
+
+    def _read(self, found: Manifest, names: list[str] | None = None) -> DataFrame:
+        """The view's rows, or those of some partitions, from the folders that a manifest names."""
+        if names is None:
+            paths = {f if f not in found.mixed else f"{f}/{name}" for name, f in found.folders.items()}
+        else:
+            paths = {f"{found.folders[name]}/{name}" for name in names if name in found.folders}
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType(self.schema.fields + [T.StructField(self.partition_col, T.LongType())])
+        return (self.spark.read.schema(stored).option("basePath", f"{self.path}/data")
+                .parquet(*[f"{self.path}/data/{p}" for p in sorted(paths)]).select(*self.schema.fieldNames()))
 
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(self.partition_col, T.LongType())])
+    def _name(self, value: int | None) -> str:
+        return f"{self.partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
     def read(self) -> DataFrame:
         """The whole view (empty when nothing was written yet)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return df.select(*self.schema.fieldNames())
+        return self._read(self.manifest())
 
     def read_partitions(self, values: list[int]) -> DataFrame:
-        """Only the rows stored in the given partitions (a partition filter: other folders are not listed)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return df.where(F.col(self.partition_col).isin(values)).select(*self.schema.fieldNames())
+        """Only the rows stored in the given partitions; other folders are not listed."""
+        return self._read(self.manifest(), [self._name(v) for v in values])
 
     def read_range(self, first: int, last: int) -> DataFrame:
         """Only the rows stored in partitions from ``first`` to ``last``, both included."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return df.where(F.col(self.partition_col).between(first, last)).select(*self.schema.fieldNames())
+        found = self.manifest()
+        return self._read(found, [self._name(v) for v in self.values(found) if first <= v <= last])
+
+    def values(self, found: Manifest | None = None) -> list[int]:
+        """The partitions that hold rows, in order."""
+        names = (n.split("=")[1] for n in (found or self.manifest()).folders)
+        return sorted(int(v) for v in names if v != "__HIVE_DEFAULT_PARTITION__")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
 
-    def _write(self, df: DataFrame) -> None:
-        # Range partitioning on (partition, key): a day's rows are spread over
-        # as many tasks as its size needs, each writing few files, sorted by key.
-        # The order depends on stored values alone, so a retried task writes the same rows.
-        out = df.withColumn(self.partition_col, self.partition_expr.cast("bigint"))
-        (out.repartitionByRange(self.partition_col, *self.keys, *self.spread_by)
-         .select(*self.schema.fieldNames(), self.partition_col)
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", self.max_records_per_file)
-         .partitionBy(self.partition_col)
-         .parquet(self.path))
+    def _touched(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows fall in; their number is bounded by the periods the rows cover."""
+        return [self._name(r[0]) for r in rows.select(self.partition_expr.cast("bigint")).distinct().collect()]
+
+    def _write(self, last: Manifest, rows: DataFrame, batch: tuple[str, int] | None = None) -> None:
+        """Store whole partitions in a new folder and publish them."""
+        folder = f"version=v{last.number + 1}-{uuid.uuid4().hex[:8]}"
+        # Each partition goes to as many tasks as its size needs, and small ones share a task.
+        (rows.withColumn(self.partition_col, self.partition_expr.cast("bigint"))
+         .hint("rebalance", self.partition_col).sortWithinPartitions(self.partition_col, *self.keys)
+         .write.option("maxRecordsPerFile", self.max_records_per_file)
+         .partitionBy(self.partition_col).parquet(f"{self.path}/data/{folder}"))
+        self.written.add(folder)
+        new = dict.fromkeys(subfolders(self.spark, f"{self.path}/data/{folder}"), folder)
+        old = {name: last.folders[name] for name in new if name in last.folders}
+        folders = last.folders | new
+        self._publish(Manifest(last.number + 1, folders, sorted({*last.mixed, *old.values()} & set(folders.values())),
+                               last.batches | dict([batch] if batch else [])))
+        self._remove_replaced([f"{f}/{name}" for name, f in old.items() if f in self.written])
+
+    def _remove_replaced(self, paths: list[str]) -> None:
+        """Remove what this object wrote and replaced long enough ago."""
+        now = time.monotonic()
+        self.replaced += [(now, p) for p in paths]
+        files, to_path = self._files()
+        while self.replaced and self.replaced[0][0] <= now - self.keep_seconds:
+            files.delete(to_path(f"{self.path}/data/{self.replaced.pop(0)[1]}"), True)
 
     def seed(self, rows: DataFrame) -> "KeyedView":
         """Create the view from an exported snapshot if it does not exist yet."""
-        if not self.exists():
-            self._write(self._conform(rows))
+        last = self.manifest()
+        if not last.number:
+            self._write(last, self._conform(rows))
         return self
 
     def upsert(self, new_rows: DataFrame) -> None:
-        """Replace rows with the same key, add new keys, keep everything else.
-
-        Only the partitions the new rows fall in are read (a partition filter
-        on the stored partition column, so the scan lists no other folder) and
-        rewritten.  The list of touched partitions is the only thing brought to
-        the driver; it is bounded by the number of days the rows cover.
-        """
-        new = self._conform(new_rows)
-        if not self.exists():
-            self._write(new)
+        """Replace rows with the same key, add new keys, keep everything else."""
+        last, new = self.manifest(), self._conform(new_rows)
+        touched = self._touched(new) if last.number else []
+        if last.number and not touched:
             return
-        scratch_root(self.spark)
-        pc = self.partition_col
-        touched = [r[0] for r in new.select(self.partition_expr.cast("bigint").alias(pc))
-                   .distinct().collect()]
-        if not touched:
-            return
-        old = (self.spark.read.schema(self._stored_schema()).parquet(self.path)
-               .where(F.col(pc).isin(touched)).select(*self.schema.fieldNames()))
-        new_keys = new.select(*self.keys).distinct()
+        old, new_keys = self._read(last, touched), new.select(*self.keys).distinct()
         same_key = [old[k].eqNullSafe(new_keys[k]) for k in self.keys]
-        kept = old.join(new_keys, same_key, "left_anti")
-        self._write(kept.unionByName(new).checkpoint(eager=True))
+        self._write(last, old.join(new_keys, same_key, "left_anti").unionByName(new))
+
+    def add(self, new_rows: DataFrame, stream: str, batch: int) -> None:
+        """Add counts to those of the same key; a batch that was added before changes nothing."""
+        last, new = self.manifest(), self._conform(new_rows)
+        if last.batches.get(stream, -1) >= batch:
+            return
+        sums = [F.sum(f.name).alias(f.name) for f in self.schema if f.name not in self.keys]
+        both = self._read(last, self._touched(new)).unionByName(new)
+        self._write(last, self._conform(both.groupBy(*self.keys).agg(*sums)), (stream, batch))

@@ -48,7 +48,7 @@ def read_archive_text(spark: SparkSession, root: str) -> DataFrame:
 
     ``msg_offset`` and ``topic_partition`` are not kept in text files and are null.
     """
-    df = spark.read.schema(TEXT_LAYOUT).text(root)
+    df = spark.read.schema(TEXT_LAYOUT).option("lineSep", "\n").text(root)
     return df.select(
         F.lit(None).cast("bigint").alias("msg_offset"),
         F.lit(None).cast("int").alias("topic_partition"),

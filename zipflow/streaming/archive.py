@@ -4,17 +4,23 @@ Each message value is written unchanged as one text line under
 ``dt=yyyy-MM-dd/hr=HH``, the hour of its *event* time when the value holds a
 real one, else of its receive time.  Archiving by event time means an hourly
 batch refresh finds late messages in the folder of the hour they belong to.
-The file sink records committed files in its own log, keyed by micro-batch,
-so a restart from the checkpoint neither loses nor repeats a line.
+
+Each micro-batch has folders of its own within the hours (``batch=7``), which a
+replay writes anew, so a restart from the checkpoint neither loses nor repeats a
+line.  After its lines, a batch's hours are noted in a ledger: batch jobs refresh
+exactly the hours that got messages since they last looked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zipflow.functions import parse_event_time
 from zipflow.operators.parse import decode
+from zipflow.sinks.store import path_exists, subfolders
 
 _J = "_event"
 
@@ -29,21 +35,40 @@ def archive_folders(records: DataFrame) -> DataFrame:
                     F.date_format(when, "HH").alias("hr"))
 
 
-def archive_topic(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                  files_per_hour: int = 8):
-    """Start the stream that lands records as gzip text partitioned by dt and hr.
+def archive_topic(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
+    """Start the stream that lands records as gzip text partitioned by dt, hr and batch.
 
-    Rows are grouped by folder before the write, so each micro-batch adds at most
-    ``files_per_hour`` files to a folder, however many tasks read the topic.
+    Rows are grouped by hour before the write.  A busy hour is split over as many
+    tasks as its volume needs, and each writes one file.
     """
-    rows = archive_folders(records)
-    grouped = rows.repartition("dt", "hr", F.pmod("offset", F.lit(files_per_hour))).select("value", "dt", "hr")
-    return (grouped.writeStream.format("text")
-            .option("compression", "gzip")
-            .option("checkpointLocation", checkpoint)
-            .partitionBy("dt", "hr")
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start(root))
+    def land(batch: DataFrame, batch_id: int) -> None:
+        hours = Observation()
+        rows = archive_folders(batch).select("value", "dt", "hr", F.lit(batch_id).alias("batch"))
+        (rows.observe(hours, F.collect_set(F.struct("dt", "hr")).alias("found"))
+         .hint("rebalance", "dt", "hr")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
+         .option("lineSep", "\n").partitionBy("dt", "hr", "batch").text(root))
+        found = [(h["dt"], h["hr"]) for h in hours.get["found"]]
+        (batch.sparkSession.createDataFrame(found, "dt string, hr string").coalesce(1)
+         .write.mode("overwrite").json(f"{ledger(root)}/batch={batch_id}"))
+
+    return (records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 minute"})).start())
+
+
+def ledger(root: str) -> str:
+    """The folder beside an archive that lists, for each landed batch, the hours it has lines of."""
+    return f"{root.rstrip('/')}.hours"
+
+
+def landed_hours(spark: SparkSession, root: str, after: int = -1) -> tuple[list[dt.datetime], int]:
+    """The hours that got lines in batches later than ``after``, in order, and the last batch."""
+    batches = [n for b in subfolders(spark, ledger(root)) if (n := int(b.split("=")[1])) > after
+               and path_exists(spark, f"{ledger(root)}/{b}/_SUCCESS")]
+    if not batches:
+        return [], after
+    rows = spark.read.schema("dt string, hr string").json([f"{ledger(root)}/batch={n}" for n in batches]).distinct().collect()
+    return sorted(dt.datetime.strptime(f"{r.dt} {r.hr}", "%Y-%m-%d %H") for r in rows), max(batches)
 
 
 def write_rejects(rejects: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):

@@ -1,18 +1,17 @@
 """Live per-second counts from the topic, kept in keyed Parquet views.
 
-``live_counts`` is a stateful streaming aggregate keyed by (ZIP[, viewer
-ZIP], event second).  Its running totals do not depend on micro-batch
-boundaries, and the state lives in the checkpoint, so a restart neither
-loses nor repeats counts.  With a lateness bound the state of seconds older
-than the watermark is dropped (and so are events that late); without one
-the state grows with the number of keys.
-
-Totals are emitted in update mode and written by key through
-``foreachBatch``: a replayed batch rewrites the same totals, so the sink is
-idempotent.  The history has one folder per minute, so a batch rewrites
-only the last minutes and a feed reads only those it shows.  The retained live
-view is small (keys x retention); every batch writes a new version of it
-without expired rows.
+With a lateness bound, ``live_counts`` is a stateful streaming aggregate keyed by
+(ZIP[, viewer ZIP], event second): the state of seconds older than the watermark is
+dropped, and so are events that late.  Totals are emitted in update mode and written
+by key through ``foreachBatch``; a replayed batch rewrites the same totals.
+
+Without a bound, a stream would have to keep every second in its state.  ``add_live_counts``
+keeps none: each micro-batch is counted on its own and added to the view, which
+remembers the last batch it holds, so a replayed batch is not added again.
+
+The history has one folder per minute, so a batch rewrites only the minutes it
+has events of, and a feed reads only those it shows.  The retained live view is small
+(keys x retention); every batch writes a new version of it without expired rows.
 """
 
 from __future__ import annotations
@@ -58,7 +57,10 @@ def topic_rejects(records: DataFrame) -> DataFrame:
 
 def live_counts(events: DataFrame, pair: bool = False, lateness_seconds: int | None = None,
                 grain: str = "second") -> DataFrame:
-    """Running views per house ZIP (and viewer ZIP when ``pair``) and event second (or minute)."""
+    """Views per house ZIP (and viewer ZIP when ``pair``) and event second (or minute).
+
+    On a stream these are running totals; without ``lateness_seconds`` their state grows forever.
+    """
     e = events.withColumn("bucket_ts", truncate("event_ts", grain))
     if lateness_seconds is not None:
         e = e.withWatermark("bucket_ts", f"{int(lateness_seconds)} seconds")
@@ -81,6 +83,16 @@ def read_live_view(view: KeyedView, since: dt.datetime | None = None,
     return view.read_range(int(first.strftime(MINUTE)), int(last.strftime(MINUTE)))
 
 
+def newest_minutes(view: KeyedView, rows: int) -> DataFrame:
+    """The newest minutes of the live history that hold at least ``rows`` rows together; older ones aren't read."""
+    minutes, some = view.values(), 1
+    while True:
+        newest = view.read_partitions(minutes[-some:])
+        if some >= len(minutes) or newest.limit(rows).count() >= rows:
+            return newest
+        some *= 4
+
+
 def trending(per_minute: DataFrame, minutes: int = 5, n: int = 10) -> DataFrame:
     """The ``n`` most viewed ZIPs of the last ``minutes`` before each full minute.
 
@@ -156,3 +168,21 @@ def write_live_counts(counts: DataFrame, sink, checkpoint: str, trigger: dict |
                       query_name: str | None = None):
     """Start the update-mode stream of running counts (:func:`live_counts`) into a keyed sink."""
     return stream_upsert(counts, sink, checkpoint, trigger, query_name)
+
+
+def add_live_counts(events: DataFrame, view: KeyedView, checkpoint: str, pair: bool = False, grain: str = "second",
+                    trigger: dict | None = None):
+    """Start the stream that adds each micro-batch's counts to ``view``, however late its events are.
+
+    The checkpoint names the stream: the view skips batches of it that it already holds.
+    """
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        # Counted once for the list of touched minutes and for the write.
+        counts = live_counts(batch, pair, grain=grain).persist()
+        try:
+            view.add(counts, checkpoint, batch_id)
+        finally:
+            counts.unpersist()
+
+    return (events.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
