@@ -180,7 +180,7 @@ def weighted_sample(dist: DataFrame, period: int, n: int, seed: int) -> DataFram
             .select("draw_id", "zipcode"))
 
 
-def attach_home_value(events: DataFrame, price_wide: DataFrame, most_broadcast: int = 5_000_000,
+def attach_home_value(events: DataFrame, price_wide: DataFrame, most_broadcast: int = 1_000_000,
                       salts: int = 64) -> DataFrame:
     """Each event with the home value of its listing ZIP in the event's month (or null).
 
