@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zipflow.llm.units import free_caches
+
 SYMBOLS = 64
 ORDER = 4
 UNKNOWN = "und"
@@ -142,15 +144,17 @@ def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
                 grams, n = merged, np.bincount(at, np.concatenate([m, n])).astype(np.int64)
             sums[name] = grams, n
 
-        held: dict[str, int] = {}
+        free_caches()
+        held = 0
         for batch in batches:
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1)):
                 grams = grams_of(body.as_py())
                 waiting.setdefault(name, []).append(grams)
-                held[name] = held.get(name, 0) + len(grams)
-                if held[name] > 1 << 22:
-                    settle(name)
-                    held[name] = 0
+                held += len(grams)
+                if held > 1 << 22:
+                    for waited in list(waiting):
+                        settle(waited)
+                    held = 0
         for name in list(waiting):
             settle(name)
         for name, (grams, n) in sums.items():

@@ -1,7 +1,7 @@
 """Pack tokenized documents into training sequences that keep the mixture of sources.
 
-Documents are tokenized once and dealt by a hash into slices of a few million
-tokens.  Each slice is packed by deficit round-robin over its sources: every
+Documents are tokenized once and dealt by a hash into slices of some two
+million tokens.  Each slice is packed by deficit round-robin over its sources: every
 window (one sequence) adds each source's share of its tokens to that source's
 deficit, and the source with the largest deficit is served next.  What a source
 was given too much or too little in earlier slices is known from sums of token
@@ -17,45 +17,34 @@ gives no pieces.
 from __future__ import annotations
 
 import math
-import struct
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zipflow.llm.tokens import load_tokenizer, read_definition
-from zipflow.llm.units import UnitCache, spaced_units
+from zipflow.llm.byte_pairs import byte_tokenizer
+from zipflow.llm.tokens import read_definition
+from zipflow.llm.units import free_caches
 from zipflow.sinks.store import materialize
 
 PIECE = "doc_id long, source string, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
-@lru_cache(maxsize=4)
-def id_cache(definition: str) -> UnitCache:
-    """The ids, as bytes, of the units this worker process has met."""
-    def encode(units: list[str]) -> list[bytes]:
-        found = load_tokenizer(definition).encode_batch_fast(units, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
-
-    return UnitCache(encode)
-
-
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """``doc_id, source, n_tokens, ids`` with ids as little-endian unsigned 32-bit numbers, the end token last."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = id_cache(definition.value)
+        free_caches()
+        tokenizer = byte_tokenizer(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                units = [spaced_units(t.as_py() or "") for t in part.column(2)]
-                ids = [b"".join(found) + end for found in cache.values_of(units)]
+                ids = [tokenizer.ids(t.as_py() or "") + end for t in part.column(2)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array([len(i) // 4 for i in ids], pa.int64()),
                      pa.array(ids, pa.binary())], ["doc_id", "source", "n_tokens", "ids"])
@@ -93,7 +82,7 @@ def deal(lengths: list[int], sources: list, deficits: dict, shares: dict, first:
                 doc = None
 
 
-def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, slice_tokens: int = 4_000_000,
+def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, slice_tokens: int = 2_000_000,
          mixture: dict[str, float] | None = None) -> DataFrame:
     """Pieces of documents with their place in the sequences.
 
@@ -136,6 +125,8 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, slice_tokens:
                            state.column("first")[0].as_py() if names else 0, window))
         doc, start, length, place = (np.array(c, np.int64) for c in zip(*pieces)) if pieces else [np.zeros(0, np.int64)] * 4
         tokens = [ids[d][4 * s:4 * (s + n)] for d, s, n, _ in pieces]
+        del ids
+        pa.default_memory_pool().release_unused()
         return pa.table({
             "doc_id": documents.column("doc_id").take(pa.array(doc)), "source": documents.column("source").take(pa.array(doc)),
             "start": start, "tokens": pa.array(tokens, pa.binary()),

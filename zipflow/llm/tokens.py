@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipflow.llm.units import UNSURE, UnitCache
+from zipflow.llm.units import UNSURE, UnitCache, only_cache
 
 
 @lru_cache(maxsize=4)
@@ -46,10 +46,9 @@ def count_units(definition: str, units: list[str]) -> list[int]:
     return [len(e.ids) for e in load_tokenizer(definition).encode_batch_fast(units, add_special_tokens=False)]
 
 
-@lru_cache(maxsize=4)
 def count_cache(definition: str) -> UnitCache:
     """The counts this worker process has found so far."""
-    return UnitCache(lambda units: count_units(definition, units))
+    return only_cache(("counts", definition), lambda units: count_units(definition, units))
 
 
 def frequent_word_counts(definition: str, word_end: str = "</w>") -> tuple[bytes, np.ndarray]:

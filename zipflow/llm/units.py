@@ -1,32 +1,17 @@
-"""Tokenize long texts through a cache of short units.
+"""A cache of short units of text, such as words, for work that Python workers repeat.
 
-Byte-pair vocabularies split a text before merging, and never merge across a
-blank that stands between two other characters.  So a text can be cut there and
-its units encoded one by one: the joined ids equal those of the whole text, and
-units seen before cost one dictionary lookup.
+Spark reuses its Python workers, so what a stage keeps would stay while later
+stages run.  A worker therefore holds the cache of one purpose at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from itertools import chain
 
 #: Characters that libraries disagree on as white space; texts with them are encoded whole.
 UNSURE = re.compile("[\x1c-\x1f]")
-#: White space other than blanks and line feeds.
-RARE_SPACE = re.compile("[\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-INNER_BLANK = re.compile(r"(?<=\S) (?=\S)")
-
-
-def spaced_units(text: str) -> list[str]:
-    """Cut before each single blank between two other characters; every unit but the first keeps its blank."""
-    if UNSURE.search(text):
-        return [text]
-    runs = (text[:1].isspace() or text[-1:].isspace() or "  " in text or " \n" in text or "\n " in text
-            or RARE_SPACE.search(text))
-    first, *rest = INNER_BLANK.split(text) if runs else text.split(" ")
-    return [first, *map(" ".__add__, rest)]
 
 
 class UnitCache(dict):
@@ -60,3 +45,19 @@ class UnitCache(dict):
             if len(unit) > self.longest:
                 del self[unit]
         return found
+
+
+_held: dict[Hashable, UnitCache] = {}
+
+
+def free_caches() -> None:
+    """Forget what earlier stages kept in this worker process."""
+    _held.clear()
+
+
+def only_cache(purpose: Hashable, encode: Callable[[list[str]], Iterable]) -> UnitCache:
+    """This process's cache for a purpose; starting another one frees the last."""
+    if purpose not in _held:
+        free_caches()
+        _held[purpose] = UnitCache(encode)
+    return _held[purpose]
