@@ -5,7 +5,9 @@ Texts are reduced to templates: numbers, units after numbers, and names
 template words of the documents are looked up among those of the benchmark.  A
 document holds a question when at least ``least`` of the question's windows occur
 in it, either word by word, or as templates whose slots are filled consistently:
-one value of the question stands for one value of the document throughout.  This is
+one value of the question stands for one value of the document throughout.  A
+capitalized word that begins a sentence may be a name or not, so windows with such
+words are looked up in both readings.  This is
 judged for each occurrence on its own, as a document may hold a question several
 times with other values, and for the whole document, where its parts may lie apart.
 
@@ -23,7 +25,6 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from zipflow.llm.units import UnitCache
+from zipflow.llm.units import UnitCache, only_cache
 from zipflow.sinks.store import materialize
 
 WINDOW = 5
@@ -59,14 +60,16 @@ def _describe(units: list[str]) -> list[bytes]:
     return out
 
 
-@lru_cache(maxsize=1)
 def word_cache() -> UnitCache:
     """The words this worker process has met."""
-    return UnitCache(_describe)
+    return only_cache("words", _describe)
 
 
-def templates(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a text: their hashes, the same with placeholders, and which are slots."""
+def templates(text: str | None) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The hashes of a text's words, and two readings: the hashes with placeholders, and which words are slots.
+
+    In the second reading, capitalized words at the start of a sentence are names too.
+    """
     found = np.frombuffer(b"".join(word_cache().values_of([(text or "").split()])[0]), WORD)
     first = np.ones(len(found), bool)
     first[1:] = found["ends"][:-1] > 0
@@ -76,9 +79,9 @@ def templates(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     unit = found["kind"] == UNIT
     unit[1:] &= number[:-1]
     unit[:1] = False
-    name = (found["kind"] == NAME) & ~first
-    typed = np.where(number, np.uint64(NUMBER), np.where(unit, np.uint64(UNIT), np.where(name, np.uint64(NAME), found["plain"])))
-    return found["plain"], typed, number | unit | name
+    capital = found["kind"] == NAME
+    typed = np.where(number, np.uint64(NUMBER), np.where(unit, np.uint64(UNIT), found["plain"]))
+    return found["plain"], [(np.where(name, np.uint64(NAME), typed), number | unit | name) for name in (capital & ~first, capital)]
 
 
 def window_hashes(words: np.ndarray) -> np.ndarray:
@@ -104,17 +107,20 @@ def template_windows(texts: DataFrame, marks=None) -> DataFrame:
         for batch in batches:
             rows, places, hashes, plains, slots = [], [], [], [], []
             for row, body in enumerate(batch.column(2)):
-                plain, typed, slot = templates(body.as_py())
-                template = window_hashes(typed)
-                at = np.arange(len(template)) if possible is None else np.flatnonzero(
-                    possible[template & np.uint64(MARKS - 1)])
-                if len(at):
-                    exact = window_hashes(plain)
-                    rows.append(np.full(len(at), row))
-                    places.append(at)
-                    hashes.append(template[at].view(np.int64))
-                    plains.append(exact[at].view(np.int64))
-                    slots += [plain[i:i + WINDOW][slot[i:i + WINDOW]].view(np.int64) for i in at]
+                plain, readings = templates(body.as_py())
+                before = exact = None
+                for typed, slot in readings:
+                    template = window_hashes(typed)
+                    wanted = np.ones(len(template), bool) if possible is None else possible[template & np.uint64(MARKS - 1)]
+                    at = np.flatnonzero(wanted if before is None else wanted & (template != before))
+                    before = template
+                    if len(at):
+                        exact = window_hashes(plain) if exact is None else exact
+                        rows.append(np.full(len(at), row))
+                        places.append(at)
+                        hashes.append(template[at].view(np.int64))
+                        plains.append(exact[at].view(np.int64))
+                        slots += [plain[i:i + WINDOW][slot[i:i + WINDOW]].view(np.int64) for i in at]
             if rows:
                 take = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
@@ -144,7 +150,7 @@ def find_questions(docs: DataFrame, items: DataFrame, least: float = 0.8) -> Dat
     """
     asked = items.select(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text").distinct()
     questions = materialize(template_windows(asked), "questions")
-    sizes = questions.groupBy("id", "key").agg(F.count("*").alias("windows"))
+    sizes = questions.groupBy("id", "key").agg(F.count_distinct("at").alias("windows"))
     low = questions.select(F.col("template").bitwiseAND(MARKS - 1).cast("int").alias("mark")).distinct()
     marks = docs.sparkSession.sparkContext.broadcast(low.toArrow().column("mark").to_numpy().astype(np.int32).tobytes())
 
