@@ -10,6 +10,8 @@ import re
 from collections.abc import Callable, Hashable, Iterable
 from itertools import chain
 
+import pyarrow as pa
+
 #: Characters that libraries disagree on as white space; texts with them are encoded whole.
 UNSURE = re.compile("[\x1c-\x1f]")
 
@@ -22,7 +24,7 @@ class UnitCache(dict):
     stays bounded and frequent units are encoded once.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 400_000, longest: int = 64):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 200_000, longest: int = 64):
         super().__init__()
         self.encode, self.limit, self.longest, self.older = encode, limit, longest, {}
 
@@ -51,8 +53,9 @@ _held: dict[Hashable, UnitCache] = {}
 
 
 def free_caches() -> None:
-    """Forget what earlier stages kept in this worker process."""
+    """Forget what earlier stages kept in this worker process, and give back the memory that Arrow keeps."""
     _held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def only_cache(purpose: Hashable, encode: Callable[[list[str]], Iterable]) -> UnitCache:
