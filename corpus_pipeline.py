@@ -3,11 +3,17 @@
 ``run(spark, data_dir)`` applies the stages in order to the table ``documents``.
 Each stage's result is written as Parquet to the shared checkpoint folder and
 read again as the next one's input, so a lost executor never costs more than the
-stage at work.  All stages but the last return the columns of ``documents``.
+stage at work.  All stages but the last return the columns of ``documents``, with
+whatever other columns the table has, under any names.
+
+Every stage takes empty tables and returns an empty result for them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,34 +21,64 @@ from zipflow.llm import credentials, decontaminate, language, near_dedup, packin
 from zipflow.llm.queries import table, tokenizer_file
 from zipflow.sinks.store import materialize
 
+USED = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep texts in one of the languages learned from the documents' own labels."""
-    found = language.identify(docs, language.train(docs))
-    return found.where(~F.col("lang_rejected")).select(docs.columns)
 
+def keeps_other_columns(stage: Stage) -> Stage:
+    """Hide the names of columns that the stages don't use, so that none can clash with a stage's own."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        plain = [name if name in USED else f"other_{i}" for i, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*plain), data_dir).select(*plain).toDF(*docs.columns)
 
-def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: four fifths of their runs of five words are the same."""
-    groups = near_dedup.near_duplicates(docs, shingle_words=5, percent=80, bands=40, rows=6)
-    dropped = materialize(groups.where(~F.col("kept")).select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return run_stage
 
 
+@keeps_other_columns
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep texts in one of the languages learned from the documents' own labels.
+
+    Null texts and texts without letters go.  Repeated rows are all judged alike.
+    """
+    return language.identify(docs, language.train(docs)).where(~F.col("lang_rejected"))
+
+
+@keeps_other_columns
+def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies: four fifths of their runs of five words are the same.
+
+    Of rows with the same id and text one stays, and of rows without an id one for each text.  Documents
+    without words stay, and so do different texts with one id, unless another document stands for them.
+    """
+    # Rows without an id are named by their text, below all usual ids.
+    by_text = -1 - F.xxhash64("text").bitwiseAND(2**62 - 1)
+    named = docs.withColumn("name", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    groups = near_dedup.near_duplicates(named, "name", shingle_words=5, percent=80, bands=40, rows=6)
+    dropped = materialize(groups.where(~F.col("kept")).select(F.col("doc_id").alias("name")).distinct(), "dropped")
+    kept = named.join(dropped, "name", "left_anti").withColumn("text_key", F.xxhash64("text"))
+    # Only rows that are repeated are moved to be told apart.
+    repeated = materialize(kept.groupBy("name", "text_key").count().where("count > 1").drop("count"), "repeated")
+    once = kept.join(repeated, ["name", "text_key"], "left_semi").select(kept.columns).dropDuplicates(["name", "text"])
+    return kept.join(repeated, ["name", "text_key"], "left_anti").select(kept.columns).union(once)
+
+
+@keeps_other_columns
 def no_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark questions."""
+    """Drop documents that hold benchmark questions; null and empty texts hold none."""
     return decontaminate.without_questions(docs, table(spark, data_dir, "benchmark"))
 
 
+@keeps_other_columns
 def no_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask credentials in the texts; every document stays."""
+    """Mask credentials in the texts; every row stays, and null texts stay null."""
     found = credentials.find_secrets(docs)
     masked = found.withColumn("text", credentials.redact(F.col("text"), F.col("secrets")))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return masked.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens."""
+    """Pack all rows into sequences of 2,048 tokens; a null or empty text is just an end token."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
