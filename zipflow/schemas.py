@@ -2,19 +2,6 @@
 
 from pyspark.sql import types as T
 
-# One view event on the wire; every leaf is a JSON string.
-WIRE_EVENT = T.StructType([
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("user", T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("zipcode", T.StringType()),
-    ])),
-    T.StructField("house", T.StructType([
-        T.StructField("zipcode", T.StringType()),
-        T.StructField("price", T.StringType()),
-    ])),
-])
-
 # A record as a Kafka source (or a Parquet copy of a topic) delivers it.
 TOPIC_RECORD = T.StructType([
     T.StructField("offset", T.LongType()),
