@@ -10,7 +10,7 @@ work in any other way, and texts that ``tiktoken`` can't split, are encoded by
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 
@@ -45,16 +45,22 @@ def byte_ranks(definition: dict) -> dict[bytes, int] | None:
 
 
 class ByteTokenizer:
-    """Token ids of whole texts, as little-endian unsigned 32-bit numbers."""
+    """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
+
+    The vocabulary's file is read once, on the driver; workers get the finished table of ranks.
+    """
 
     def __init__(self, definition: str):
-        self.definition, self.fast = definition, None
         parsed = json.loads(definition)
-        ranks = byte_ranks(parsed)
-        if ranks:
+        self.definition, self.ranks = definition, byte_ranks(parsed)
+        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+
+    @cached_property
+    def fast(self):
+        """The encoder by ranks, built where it is used; None if the vocabulary has no ranks."""
+        if self.ranks:
             from tiktoken import Encoding
-            special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-            self.fast = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+            return Encoding("bytes", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special)
 
     def ids(self, text: str) -> bytes:
         if self.fast:
@@ -63,9 +69,3 @@ class ByteTokenizer:
             except ValueError:  # Some hundred thousand blanks in a row exceed its splitter's stack.
                 pass
         return np.array(load_tokenizer(self.definition).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-
-@lru_cache(maxsize=1)
-def byte_tokenizer(definition: str) -> ByteTokenizer:
-    """One tokenizer per process."""
-    return ByteTokenizer(definition)

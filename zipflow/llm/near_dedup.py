@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from zipflow.llm.components import connected_components
+from zipflow.llm.units import free_caches
 from zipflow.sinks.store import materialize
 
 BANDS, ROWS = 32, 7
@@ -80,6 +81,7 @@ def band_keys(minima: np.ndarray, bands: int = BANDS) -> np.ndarray:
 def _signatures(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
     """``doc_id, n_shingles, set_key, buckets, minima`` of each document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_caches()
         for batch in batches:
             sizes, keys, buckets, minima = [], [], [], []
             for body in batch.column(1):
@@ -118,6 +120,7 @@ def _estimated(pairs: DataFrame, classes: DataFrame, least: float, count: int) -
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough; only texts that occur in a pair are moved."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_caches()
         for batch in batches:
             linked = []
             for left, right in zip(batch.column(2), batch.column(3)):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zipflow.llm.byte_pairs import byte_tokenizer
+from zipflow.llm.byte_pairs import ByteTokenizer
 from zipflow.llm.tokens import read_definition
 from zipflow.llm.units import free_caches
 from zipflow.sinks.store import materialize
@@ -35,12 +35,12 @@ PIECE = "doc_id long, source string, start long, tokens binary, doc_tokens long,
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """``doc_id, source, n_tokens, ids`` with ids as little-endian unsigned 32-bit numbers, the end token last."""
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast(ByteTokenizer(read_definition(tokenizer_path)))
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_caches()
-        tokenizer = byte_tokenizer(definition.value)
+        tokenizer = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
