@@ -6,8 +6,10 @@ All views, ZIPs and prices here are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from zipflow.operators import audience, geo, lateness, lookups, market, views
+from zipflow.sources import archive as archives
 from zipflow.sources.archive import compacted
 from zipflow.streaming import live
 
@@ -138,3 +140,13 @@ def test_compacted_archive(spark):
     found = rows(compacted(archive).select("msg_offset", "archive_hour", "value"))
     assert found == [(1, "2025/03/01/09", value("20250301-090000")), (2, "2025/03/01/09", "{bad"),
                      (None, "2025/03/01/08", value("20250301-080000")), (None, "2025/03/01/08", value("20250301-080000"))]
+
+
+def test_compaction_spreads_a_growing_archive(spark, monkeypatch):
+    monkeypatch.setattr(archives, "TASK_BYTES", 1000)
+    for lines in (100, 1000):
+        archive = spark.range(lines).selectExpr("id AS msg_offset", "0 AS topic_partition", "'p' AS producer_key",
+                                                "'2025/03/01/09' AS archive_hour", "repeat('x', 100) AS value")
+        once = compacted(archive.union(archive))
+        sizes = once.groupBy(F.spark_partition_id()).count().collect()
+        assert once.count() == lines and max(r["count"] for r in sizes) < 40
