@@ -8,8 +8,10 @@
    with, so there is one pair per class.  The minima estimate the similarity, and
    likely links are confirmed on the full texts.
 3. Components of these links are found.  Buckets that still hold several
-   components are searched exhaustively between components, so that no link
-   between them is lost; inside a component further links change nothing.
+   components are searched between components, so that no link between them is
+   lost; inside a component further links change nothing.  Texts connected by such
+   buckets are a family: small families are compared pair by pair, large ones by
+   their differences (see ``families``), as their pairs grow with the square.
 
 With 32 bands of 7 minima, two documents at the limit of 0.85 share 10 buckets on
 average.  They share none with probability 4e-6, and closer ones practically never.
@@ -30,10 +32,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from zipflow.llm.components import connected_components
+from zipflow.llm.families import family_links
 from zipflow.llm.units import free_caches
 from zipflow.sinks.store import materialize
 
 BANDS, ROWS = 32, 7
+#: Families up to this size are compared pair by pair.
+SMALL_FAMILY = 16
 
 
 def word_shingles(text: str | None, size: int) -> set[tuple[bytes, ...]]:
@@ -163,8 +168,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = materialize(_confirmed(_estimated(closest, classes, least, bands * rows), docs, shingle_words, percent), "links")
     roots = materialize(connected_components(links), "components")
 
-    between = _estimated(_between_components(shared, roots, classes), classes, least, bands * rows)
-    rest = _confirmed(between, docs, shingle_words, percent)
+    split = _split_families(shared, roots)
+    few = shared.join(split.where(F.col("members") <= SMALL_FAMILY).select("doc_id"), "doc_id", "left_semi")
+    between = _estimated(_between_components(few, roots, classes), classes, least, bands * rows).select("a", "b")
+    large = _members(docs, split.where(F.col("members") > SMALL_FAMILY), shingle_words)
+    rest = _confirmed(between.union(family_links(large, percent)), docs, shingle_words, percent)
     same_id = filled.join(classes.where("copies > 1").select("set_key", F.col("doc_id").alias("a")), "set_key") \
         .select("a", F.col("doc_id").alias("b")).where("a != b")
     links = links.union(rest).union(same_id)
@@ -175,6 +183,35 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _split_families(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """``doc_id, root, family, members`` of the documents connected by buckets that hold several components."""
+    placed = shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "root", F.coalesce("root", "doc_id"))
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    families = materialize(connected_components(
+        shared.join(split, "bucket", "left_semi").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))), "families")
+    sizes = families.groupBy("root").agg(F.count("*").alias("members"))
+    named = families.join(sizes, "root").withColumnsRenamed({"root": "family", "node": "doc_id"})
+    return materialize(named.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                       .withColumn("root", F.coalesce("root", "doc_id")), "split-families")
+
+
+def _members(docs: DataFrame, families: DataFrame, shingle_words: int) -> DataFrame:
+    """``family, doc_id, set_key, root, shingles``: the hashed sets of the families' texts, each once."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_caches()
+        for batch in batches:
+            sets = [shingle_hashes(text.as_py(), shingle_words) for text in batch.column(3)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["family", "doc_id", "root", "set_key", "shingles"])
+
+    texts = docs.join(families, "doc_id").select("family", "doc_id", "root", "text")
+    return materialize(texts.mapInArrow(hashed, "family long, doc_id long, root long, set_key binary, shingles array<long>")
+                       .dropDuplicates(["doc_id", "set_key"]), "family-members")
+
+
 def _between_components(shared: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs that share a bucket but lie in different components, each once.
 
