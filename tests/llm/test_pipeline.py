@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+import pyarrow as pa
+
 import corpus_pipeline
+from zipflow.sinks.store import materialize
 
 
 def test_copies_with_a_changed_passage_are_removed(spark):
@@ -31,3 +34,27 @@ def test_other_columns_keep_their_values(spark):
         assert found.columns == docs.columns
         assert {tuple(r)[3:] for r in found.collect()} == {("kept", "too", 1.5)}
         assert stage(spark, docs.limit(0), "").isEmpty()
+
+
+def test_texts_reach_workers_in_small_batches(spark):
+    usual = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    docs = spark.range(0, 2500, 1, 1).selectExpr("id AS doc_id", "'some words' AS text", "'en' AS lang")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    try:
+        for before, after in (("10000", 1000), ("0", 1000), ("300", 300)):
+            spark.conf.set(corpus_pipeline.BATCH_SETTING, before)
+            corpus_pipeline.known_language(spark, docs, "")
+            assert max(r["n"] for r in docs.mapInArrow(sizes, "n long").collect()) == after
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_SETTING, usual)
+
+
+def test_packing_starts_no_workers_for_its_own_tables(spark):
+    docs = spark.createDataFrame([(1, "some words", "web")], "doc_id long, text string, source string")
+    stored = materialize(docs, "stored")
+    plan = corpus_pipeline.packed(spark, stored, "")._jdf.queryExecution().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan

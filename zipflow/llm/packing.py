@@ -98,10 +98,13 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, slice_tokens:
     dealt = tokenized.withColumn("slice", F.pmod(F.xxhash64("doc_id", "n_tokens", F.crc32("ids")), F.lit(slices)))
 
     sums = materialize(dealt.groupBy("slice", "source").agg(F.sum("n_tokens").alias("n")), "slice-sums")
-    starts, at = [], 0
+    numbers, firsts, at = [], [], 0
     for row in sums.groupBy("slice").agg(F.sum("n").alias("n")).orderBy("slice").toLocalIterator():
-        starts.append((row["slice"], at))
+        numbers.append(row["slice"])
+        firsts.append(at)
         at += row["n"]
+    # An Arrow table needs no Python workers to be read, unlike a list of rows.
+    starts = spark.createDataFrame(pa.table({"slice": pa.array(numbers, pa.int64()), "first": pa.array(firsts, pa.int64())}))
     if mixture is None:
         shares = sums.groupBy("source").agg((F.sum("n") / F.lit(max(total, 1))).alias("share"))
     else:
@@ -111,7 +114,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, slice_tokens:
     served = sums.select("slice", "source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("served"))
     named_shares = shares.select(F.col("source").alias("named"), "share")
     deficits = (served.join(named_shares, served["source"].eqNullSafe(named_shares["named"]), "left")
-                .join(spark.createDataFrame(starts, "slice long, first long"), "slice")
+                .join(starts, "slice")
                 .select("slice", "source", F.coalesce("share", F.lit(0.0)).alias("share"), "first",
                         (F.coalesce("share", F.lit(0.0)) * F.col("first") - F.col("served")).alias("deficit")))
 
