@@ -60,6 +60,36 @@ def test_rebuild_views_agree(spark, sf_small, tmp_dir):
     assert vs.zip_hourly.read().agg(F.sum("count")).first()[0] == total
 
 
+def test_rebuild_replaces_stored_keys_and_keeps_others(spark, tmp_dir):
+    def line(time, viewer, house):
+        user = '{"id": "1", "zipcode": "%s"}' % viewer if viewer else "null"
+        return (1, 0, None, "2025/03/01/10", '{"timestamp": "%s", "user": %s, "house": {"zipcode": "%s"}}' % (time, user, house))
+
+    # Made up for this test: a repeated line, viewers without a ZIP, and two lines that can't be counted.
+    lines = [line("20250301-100000", "6001", "7030")] * 2 + [
+        line("20250301-110000", "6001", "7030"), line("20250301-110000", None, "7030"), line("20250302-000000", None, "7031"),
+        line("no time", "6001", "7030"), (2, 0, None, "2025/03/01/11", "")]
+    archive = spark.createDataFrame(lines, ARCHIVE_LINE)
+    expected = {
+        "zip_hour": {("07030", 2025030110, 2), ("07030", 2025030111, 2), ("07031", 2025030200, 1)},
+        "zip_day": {("07030", 20250301, 4), ("07031", 20250302, 1)},
+        "pair_hour": {("06001", 2025030110, "07030", 2), ("06001", 2025030111, "07030", 1), (None, 2025030111, "07030", 1),
+                      (None, 2025030200, "07031", 1)},
+        "pair_day": {("06001", 20250301, "07030", 3), (None, 20250301, "07030", 1), (None, 20250302, "07031", 1)}}
+    kept = {"zip_hour": ("07030", 2025030112, 9), "zip_day": ("99999", 20250301, 9),
+            "pair_hour": (None, 2025030110, "07030", 9), "pair_day": (None, 20250301, "07031", 9)}
+    for targets in (tuple(expected), ("zip_day",), ("pair_day", "zip_day"), ("zip_hour", "zip_day")):
+        vs = ViewSet(spark, os.path.join(tmp_dir, "-".join(targets)))
+        for name in targets:
+            replaced = (*min(expected[name], key=str)[:-1], 100)
+            vs.view(name).upsert(spark.createDataFrame([kept[name], replaced], vs.view(name).schema))
+        for _ in range(2):
+            rebuild(archive, vs, targets)
+            for name in targets:
+                assert sorted(map(tuple, vs.view(name).read().collect()), key=str) == sorted({*expected[name], kept[name]}, key=str)
+        assert vs.read_quarantine().count() == 2
+
+
 def test_backfill_resumes_and_matches_single_hours(spark, sf_small, tmp_dir):
     archive = read_table(spark, sf_small, "view_archive")
     a = ViewSet(spark, os.path.join(tmp_dir, "a"))

@@ -39,6 +39,24 @@ def test_rows_replace_and_add(spark, tmp_dir):
     assert view.manifest().number == 4
 
 
+def test_only_stored_partitions_are_compared(spark, tmp_dir):
+    view, plans = view_at(spark, f"{tmp_dir}/view"), []
+    write = view._write
+
+    def noted(last, new, *batch):
+        plans.append(new._jdf.queryExecution().optimizedPlan().toString())
+        write(last, new, *batch)
+
+    view._write = noted
+    view.upsert(rows(spark, ("07030", 2025030101, 1), ("07030", 2025030101, 1), ("07031", None, 2), (None, None, 3)))
+    view.upsert(rows(spark, ("07030", 2025030201, 4), ("07030", 2025030201, 4)))
+    assert not any("Join" in p for p in plans)
+    view.upsert(rows(spark, ("07030", 2025030301, 5), ("07031", None, 6), ("07030", 2025030201, 7)))
+    assert "Join LeftAnti" in plans[2]
+    assert stored(view) == sorted([("07030", 2025030101, 1), ("07030", 2025030101, 1), ("07031", None, 6), (None, None, 3),
+                                   ("07030", 2025030201, 7), ("07030", 2025030301, 5)], key=str)
+
+
 def test_readers_see_whole_writes(spark, tmp_dir):
     """Every write sets all rows of two days to the same number; a reader must never see two numbers."""
     view, reader = view_at(spark, f"{tmp_dir}/view"), view_at(spark, f"{tmp_dir}/view")

rebuild_all_views: compare new rows only with stored partitions, and sum each view once

Symptom: Rebuilding the four views shuffled 313 MB, while counting the archive's lines shuffles only 39 MB.
Evidence: All new keys were shuffled for an anti join even when none of their partitions was stored yet, and the sums by day and by ZIP were computed again for each read of a view's new rows.
Fix: A keyed write compares only new rows of partitions that are already stored; a rebuild checkpoints its sums and derives the daily ZIP view from the hourly ZIP counts.
Effect: at 1 GB of input CPU 1460 -> 1177 s, shuffle 2.63 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 51 -> 55 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6461 -> 4852 s, shuffle 12.19 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 80 -> 70 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1575 -> 1150 s, shuffle 2.63 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -217,21 +217,25 @@ def rebuild(archive: DataFrame, views: ViewSet,
     """Recompute the views from every archive line, whatever its folder.
 
     Lines are counted once, at the finest grain that ``targets`` need; all
-    views are sums of these counts.  Stored keys the archive lacks stay.
+    views are sums of these counts.  Writing a view reads its new rows several
+    times, so each sum is checkpointed.  Stored keys the archive lacks stay.
     """
     grain = "hour" if any(t.endswith("hour") for t in targets) else "day"
     p = count_and_quarantine(archive, grain, False, _needs_viewers(targets))
     _fail_on_rejects(p, strict)
     views.write_quarantine(p.rejects, archive.select("archive_hour").distinct())
-    by_day = roll_up(p.counts, "day") if grain == "hour" else p.counts
     if "pair_hour" in targets:
         views.pair_hourly.upsert(export_pair_view(p.counts, "hour"))
     if "pair_day" in targets:
+        by_day = roll_up(p.counts, "day").checkpoint() if grain == "hour" else p.counts
         views.pair_daily.upsert(export_pair_view(by_day, "day"))
-    if "zip_hour" in targets:
-        views.zip_hourly.upsert(export_zip_view(drop_user(p.counts), "hour"))
-    if "zip_day" in targets:
-        views.zip_daily.upsert(export_zip_view(drop_user(by_day), "day"))
+    if "zip_hour" in targets or "zip_day" in targets:
+        by_zip = drop_user(p.counts).checkpoint()
+        if "zip_hour" in targets:
+            views.zip_hourly.upsert(export_zip_view(by_zip, "hour"))
+        if "zip_day" in targets:
+            by_day = roll_up(by_zip, "day") if grain == "hour" else by_zip
+            views.zip_daily.upsert(export_zip_view(by_day, "day"))
 
 
 def correct_late_hours(archive: DataFrame, views: ViewSet, as_of) -> None:

@@ -207,9 +207,9 @@ class KeyedView:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
 
-    def _touched(self, rows: DataFrame) -> list[str]:
+    def _touched(self, rows: DataFrame) -> list[int | None]:
         """The partitions that rows fall in; their number is bounded by the periods the rows cover."""
-        return [self._name(r[0]) for r in rows.select(self.partition_expr.cast("bigint")).distinct().collect()]
+        return [r[0] for r in rows.select(self.partition_expr.cast("bigint")).distinct().collect()]
 
     def _write(self, last: Manifest, rows: DataFrame, batch: tuple[str, int] | None = None) -> None:
         """Store whole partitions in a new folder and publish them."""
@@ -243,12 +243,22 @@ class KeyedView:
         return self
 
     def upsert(self, new_rows: DataFrame) -> None:
-        """Replace rows with the same key, add new keys, keep everything else."""
+        """Replace rows with the same key, add new keys, keep everything else.
+
+        A key belongs to one partition, so only new rows of partitions that are
+        already stored can replace any; the others are written without a comparison.
+        """
         last, new = self.manifest(), self._conform(new_rows)
         touched = self._touched(new) if last.number else []
         if last.number and not touched:
             return
-        old, new_keys = self._read(last, touched), new.select(*self.keys).distinct()
+        stored = [v for v in touched if self._name(v) in last.folders]
+        if not stored:
+            self._write(last, new)
+            return
+        partition = self.partition_expr.cast("bigint")
+        old = self._read(last, [self._name(v) for v in stored])
+        new_keys = new.where(partition.isNull() | partition.isin(stored)).select(*self.keys).distinct()
         same_key = [old[k].eqNullSafe(new_keys[k]) for k in self.keys]
         self._write(last, old.join(new_keys, same_key, "left_anti").unionByName(new))
 
@@ -258,5 +268,5 @@ class KeyedView:
         if last.batches.get(stream, -1) >= batch:
             return
         sums = [F.sum(f.name).alias(f.name) for f in self.schema if f.name not in self.keys]
-        both = self._read(last, self._touched(new)).unionByName(new)
+        both = self._read(last, [self._name(v) for v in self._touched(new)]).unionByName(new)
         self._write(last, self._conform(both.groupBy(*self.keys).agg(*sums)), (stream, batch))
