@@ -21,6 +21,18 @@ def test_co_viewed_zips(spark):
         assert sorted(map(tuple, audience.co_viewed(events, n=2, slice_size=slice_size).collect())) == expected
 
 
+def test_pairs_of_zips_are_made_without_interpreted_functions(spark):
+    """Every pair of a viewer's ZIPs passes here, so a function called for each element costs more than counting it."""
+    seen = {"u": ["c", "a", "b", None, "a"], "v": ["b", "c"], "": ["a", "c"], "w": [None], "x": ["d"], None: ["a", "d"]}
+    events = spark.createDataFrame([(z, u, DAY) for u, zips in seen.items() for z in zips], EVENT)
+    for slice_size in (1, 2, 64):
+        found = audience.co_viewed(events, slice_size=slice_size)
+        assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == [
+            ("a", 1, "c", 2, 2 / 3), ("a", 2, "b", 1, 1 / 3), ("b", 1, "c", 2, 2 / 3), ("b", 2, "a", 1, 1 / 3),
+            ("c", 1, "a", 2, 2 / 3), ("c", 2, "b", 2, 2 / 3)]
+
+
 def test_a_busy_viewer_is_spread_over_tasks(spark):
     zips = spark.range(1000).select(F.format_string("%05d", "id").alias("house_zipcode"), F.lit("bot").alias("user_id"),
                                     F.lit(DAY).alias("event_ts"))

co_viewed_zips: make pairs of ZIPs from sorted slices instead of filtering each element

Symptom: Making and counting the pairs of ZIPs took as much CPU as parsing the whole archive, 41 seconds each over 0.07 GB.
Evidence: For every ZIP of a viewer, a function interpreted for each element filtered the ZIPs after it, and the lists were sorted through an interpreted comparison.
Fix: A viewer's ZIPs are sorted, so the ones after a ZIP are cut off as a slice, and the lists are sorted by the built-in order.
Effect: at 1 GB of input CPU 1372 -> 1114 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 56 -> 69 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6920 -> 5375 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 299 -> 162 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1332 -> 1110 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 54 -> 53 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -58,16 +58,18 @@ def co_viewed(events: DataFrame, n: int = 10, slice_size: int = 64) -> DataFrame
     the pairs of ZIPs, not by the viewers.
     """
     seen = (events.where(F.col("user_id").isNotNull()).groupBy("user_id")
-            .agg(F.array_sort(F.collect_set("house_zipcode")).alias("zips")))
+            .agg(F.sort_array(F.collect_set("house_zipcode")).alias("zips")))
     viewers = seen.select(F.explode("zips").alias("zip")).groupBy("zip").agg(F.count(F.lit(1)).alias("viewers"))
 
-    slices = F.sequence(F.lit(0), F.floor((F.size("zips") - 1) / slice_size).cast("int"))
+    last = F.floor((F.size("zips") - 1) / slice_size).cast("int")
     cut = lambda i: F.slice("zips", i * slice_size + 1, slice_size)
-    firsts = seen.where(F.size("zips") > 1).select("user_id", "zips", F.explode(slices).alias("i"))
-    both = firsts.select("user_id", "i", "zips", cut(F.col("i")).alias("left"), F.explode(
-        F.filter(slices, lambda j: j >= F.col("i"))).alias("j")).select("user_id", "i", "j", "left", cut(F.col("j")).alias("right"))
-    pairs = (both.repartition("user_id", "i", "j").select(F.explode("left").alias("a"), "right")
-             .select("a", F.explode(F.filter("right", lambda z: z > F.col("a"))).alias("b"))
+    firsts = seen.where(F.size("zips") > 1).select("user_id", "zips", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    both = (firsts.select("user_id", "i", "zips", cut(F.col("i")).alias("left"), F.explode(F.sequence("i", last)).alias("j"))
+            .select("user_id", "i", "j", "left", cut(F.col("j")).alias("right")))
+    # A viewer's ZIPs are sorted, so each one meets all of a later slice, and what follows it in its own.
+    later = F.when(F.col("i") < F.col("j"), F.col("right")).otherwise(F.slice("right", F.col("place") + 2, slice_size))
+    pairs = (both.repartition("user_id", "i", "j").select("i", "j", F.posexplode("left").alias("place", "a"), "right")
+             .select("a", F.explode(later).alias("b"))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_viewers")))
 
     of_a, of_b = (viewers.select(F.col("zip").alias(z), F.col("viewers").alias(f"viewers_{z}")) for z in "ab")
